@@ -1,106 +1,157 @@
-"""Threshold jobs: defaults, reviewed and historical values, violations, reports."""
+"""Threshold jobs: defaults, reviewed and historical values, violations, reports.
+
+Every job builds its plan through one :class:`ThresholdRun`, whose pieces are
+built once and shared: the violation list's two branches, for instance, use
+the same threshold frame, so Spark plans (and, under adaptive execution,
+runs) that part once.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualnet.config import DEFAULT, CycleConfig
-from qualnet.operators import reports, thresholds, unmapped
-from qualnet.plans.checks import dc_cycle_change
+from qualnet.operators import cycle_change, reports, thresholds, unmapped
 from qualnet.plans.output import store_for
 from qualnet.sources.tables import TableFolder
 
 APPLIED_COLUMNS = ["site", "threshold", "threshold_operator", "check_name", "check_name_app",
                    "value_output", "violation", "rc_finalflag"]
+HISTORY_COLUMNS = ["site", "check_type", "check_name", "check_name_app", "threshold_operator", "threshold",
+                   "database_version", "rc_finalflag"]
+
+
+class ThresholdRun:
+    """Lazily built pieces of one cycle's threshold run over a table folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT):
+        self.spark, self.folder, self.cfg = spark, folder, cfg
+        self.t = TableFolder(spark, folder)
+
+    @cached_property
+    def limits(self) -> DataFrame:
+        return self.t["threshold_limits"]
+
+    @cached_property
+    def defaults(self) -> DataFrame:
+        return thresholds.default_thresholds(self.limits, self.cfg.current_version)
+
+    @cached_property
+    def review(self) -> DataFrame:
+        return thresholds.normalize_review(self.t["issue_review"], self.cfg.flag1_app)
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        return self.t.table("dc_output", ["site"]).union(self.t.table("uc_output", ["site"])).distinct()
 
+    @cached_property
+    def site_thresholds(self) -> DataFrame:
+        return thresholds.determine_thresholds(self.defaults, self.review, self.t["thresholds_history"],
+                                               self.sites)
 
-def _t(spark, folder):
-    return TableFolder(spark, folder)
+    @cached_property
+    def borrowed(self) -> DataFrame:
+        return thresholds.borrow_threshold(self.site_thresholds, self.cfg.borrow_pairs) \
+            .select(*thresholds.THR_COLUMNS)
+
+    @cached_property
+    def uc_rows(self) -> DataFrame:
+        return unmapped.uc_with_totals(self.t["uc_output"])
+
+    @cached_property
+    def dc_rows(self) -> DataFrame:
+        return cycle_change.cycle_change(self.t["dc_output"], self.cfg.previous_version,
+                                         self.cfg.current_version)
+
+    @cached_property
+    def applied_uc(self) -> DataFrame:
+        out = thresholds.apply_thresholds(self.uc_rows, self.borrowed, "unmapped_prop")
+        return out.select(*APPLIED_COLUMNS)
+
+    @cached_property
+    def applied_dc(self) -> DataFrame:
+        rows = self.dc_rows.filter(F.col("application").isin("rows", "person"))
+        out = thresholds.apply_thresholds(rows, self.borrowed, "prop_total_change")
+        return out.select(F.col("application").alias("check_app"), *APPLIED_COLUMNS)
+
+    @cached_property
+    def violations(self) -> DataFrame:
+        uc = self.applied_uc.select(F.lit("rows").alias("check_app"), *APPLIED_COLUMNS)
+        return thresholds.violation_list([uc, self.applied_dc])
+
+    @cached_property
+    def with_metadata(self) -> DataFrame:
+        return reports.violations_with_metadata(self.violations, self.limits)
 
 
 def default_thresholds(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Default thresholds of the cycle, site 'default'."""
-    out = thresholds.default_thresholds(_t(spark, folder)["threshold_limits"], cfg.current_version)
-    return out.select("check_type", "check_name_app", "check_name", "threshold", "threshold_operator",
-                      "database_version", "site")
+    return ThresholdRun(spark, folder, cfg).defaults.select(
+        "check_type", "check_name_app", "check_name", "threshold", "threshold_operator", "database_version", "site")
 
 
 def normalize_issue_review(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Review decisions with operator and final-flag codes, those that matter kept."""
-    return thresholds.normalize_review(_t(spark, folder)["issue_review"], cfg.flag1_app)
-
-
-def _sites(t: TableFolder) -> DataFrame:
-    return t["dc_output"].select("site").union(t["uc_output"].select("site")).distinct()
+    return ThresholdRun(spark, folder, cfg).review
 
 
 def determine_site_thresholds(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Threshold per site and check application for this cycle."""
-    t = _t(spark, folder)
-    return thresholds.determine_thresholds(
-        thresholds.default_thresholds(t["threshold_limits"], cfg.current_version),
-        thresholds.normalize_review(t["issue_review"], cfg.flag1_app),
-        t["thresholds_history"], _sites(t))
+    return ThresholdRun(spark, folder, cfg).site_thresholds
 
 
 def borrow_threshold(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Site thresholds with derived applications taking their source's value."""
-    out = thresholds.borrow_threshold(determine_site_thresholds(spark, folder, cfg), cfg.borrow_pairs)
-    return out.select(*thresholds.THR_COLUMNS)
+    return ThresholdRun(spark, folder, cfg).borrowed
 
 
 def apply_thresholds_uc(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Unmapped-concept results against this cycle's thresholds."""
-    rows = unmapped.uc_with_totals(_t(spark, folder)["uc_output"])
-    out = thresholds.apply_thresholds(rows, borrow_threshold(spark, folder, cfg), "unmapped_prop")
-    return out.select(*APPLIED_COLUMNS)
+    return ThresholdRun(spark, folder, cfg).applied_uc
 
 
 def apply_thresholds_dc(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Cycle change against this cycle's thresholds, per application."""
-    rows = dc_cycle_change(spark, folder, cfg).filter(F.col("application").isin("rows", "person"))
-    out = thresholds.apply_thresholds(rows, borrow_threshold(spark, folder, cfg), "prop_total_change")
-    return out.select(F.col("application").alias("check_app"), *APPLIED_COLUMNS)
+    return ThresholdRun(spark, folder, cfg).applied_dc
 
 
 def violation_list(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Violations of the cycle that were not marked stop-flagging."""
-    uc = apply_thresholds_uc(spark, folder, cfg).withColumn("check_app", F.lit("rows"))
-    dc = apply_thresholds_dc(spark, folder, cfg)
-    return thresholds.violation_list([uc.select("check_app", *APPLIED_COLUMNS), dc])
+    return ThresholdRun(spark, folder, cfg).violations
 
 
 def attach_thresholds(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """The unmapped-concept table with its current thresholds attached."""
-    uc = _t(spark, folder)["uc_output"].select("site", "measure", "check_type", "check_name",
-                                                "total_rows", "unmapped_rows", "unmapped_prop")
-    thr = borrow_threshold(spark, folder, cfg).filter(F.col("check_type") == "uc")
-    out = thresholds.attach_thresholds(uc, thr)
+    run = ThresholdRun(spark, folder, cfg)
+    uc = run.t.table("uc_output", ["site", "measure", "check_type", "check_name", "total_rows",
+                                   "unmapped_rows", "unmapped_prop"])
+    out = thresholds.attach_thresholds(uc, run.borrowed.filter(F.col("check_type") == "uc"))
     return out.select("site", "measure", "check_type", "check_name", "total_rows", "unmapped_rows",
                       "unmapped_prop", "threshold", "threshold_operator")
 
 
 def check_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (site, check type, check name) over all check result tables."""
-    t = _t(spark, folder)
+    t = TableFolder(spark, folder)
     names = ["dc_output", "vc_output", "uc_output", "cfd_output", "fot_output", "bmc_output", "ecp_output"]
     return thresholds.check_catalog([t[n] for n in names])
 
 
 def two_sided_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Default thresholds with lower and upper limits side by side."""
-    return thresholds.two_sided(_t(spark, folder)["threshold_limits"])
+    return thresholds.two_sided(TableFolder(spark, folder)["threshold_limits"])
 
 
 def recompute_thresholds_tracked(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Thresholds recomputed from review, previous cycle and defaults, with provenance."""
-    t = _t(spark, folder)
-    history = t["thresholds_history"]
+    run = ThresholdRun(spark, folder, cfg)
+    history = run.t["thresholds_history"]
     previous = history.filter(F.col("database_version") == cfg.previous_version)
-    review = thresholds.normalize_review(t["issue_review"], cfg.flag1_app)
-    return thresholds.recompute_tracked(t["threshold_limits"], history.select("site"), previous,
-                                        review, cfg.current_version)
+    return thresholds.recompute_tracked(run.limits, history.select("site"), previous, run.review,
+                                        cfg.current_version)
 
 
 def threshold_history_append(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
@@ -110,72 +161,71 @@ def threshold_history_append(spark: SparkSession, folder: str, cfg: CycleConfig
     created from the folder's history. Rows are kept once each, so a rerun
     adds nothing, and the new version is written beside the one being read.
     """
-    t = _t(spark, folder)
+    t = TableFolder(spark, folder)
     store = store_for(spark, folder)
-    source = t["thresholds_history"]
+    source = t.table("thresholds_history", HISTORY_COLUMNS)
     current = store.read("thresholds_history") if store.exists("thresholds_history") else source
-    cols = ["site", "check_type", "check_name", "check_name_app", "threshold_operator", "threshold",
-            "database_version", "rc_finalflag"]
     new = thresholds.history_rows(current.select("site"), t["threshold_limits"], cfg.current_version)
-    store.append_distinct("thresholds_history", new.select(*cols), initial=source.select(*cols))
-    return store.read("thresholds_history").select(*cols)
+    store.append_distinct("thresholds_history", new.select(*HISTORY_COLUMNS), initial=source)
+    return store.read("thresholds_history").select(*HISTORY_COLUMNS)
 
 
 # --- report tables ------------------------------------------------------------
 
 def violations_with_metadata(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Violation list with check types and rounded values."""
-    return reports.violations_with_metadata(violation_list(spark, folder, cfg),
-                                            _t(spark, folder)["threshold_limits"])
+    return ThresholdRun(spark, folder, cfg).with_metadata
 
 
 def issues_by_check_type(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Sites with issues and issue counts per check type."""
-    return reports.issues_by_check_type(violations_with_metadata(spark, folder, cfg),
-                                        _t(spark, folder)["threshold_limits"])
+    run = ThresholdRun(spark, folder, cfg)
+    return reports.issues_by_check_type(run.with_metadata, run.limits)
 
 
 def sites_per_check(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Distinct violating sites per check application."""
-    return reports.sites_per_check(violations_with_metadata(spark, folder, cfg))
+    return reports.sites_per_check(ThresholdRun(spark, folder, cfg).with_metadata)
 
 
 def issues_per_site(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Issues per site now and in the previous cycle's review."""
-    prev = _t(spark, folder)["issue_review"].filter(F.col("version") == cfg.previous_version)
-    return reports.issues_per_site(violation_list(spark, folder, cfg), prev)
+    run = ThresholdRun(spark, folder, cfg)
+    prev = run.t.table("issue_review", ["site", "version"]).filter(F.col("version") == cfg.previous_version)
+    return reports.issues_per_site(run.violations, prev)
 
 
 def new_or_recurring_issues(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Current violations marked new or recurring against the previous decisions.
 
-    The previous cycle's thresholds are the latest history rows of the
-    previous version; a violation recurs when its site and application had
-    a decision then. Its value is compared with the previous threshold.
+    The previous cycle's thresholds are the history rows of the previous
+    version; a violation recurs when its site and application had one then.
+    Its value is compared with that previous threshold.
     """
-    t = _t(spark, folder)
-    hist = t["thresholds_history"].filter(F.col("database_version") == cfg.previous_version)
+    run = ThresholdRun(spark, folder, cfg)
+    hist = run.t["thresholds_history"].filter(F.col("database_version") == cfg.previous_version)
     prev = hist.select("site", "check_name_app", "threshold",
                        F.col("threshold").alias("value_output")).distinct()
-    out = reports.new_or_recurring(violations_with_metadata(spark, folder, cfg), prev)
+    out = reports.new_or_recurring(run.with_metadata, prev)
     return out.select("site", "check_type", "check_name_app", "threshold", "threshold_operator",
                       "value_output", "new_issue", "value_prev", "better")
 
 
 def checks_without_threshold(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Check applications with values but no threshold, totals excluded."""
-    return reports.checks_without_threshold([apply_thresholds_uc(spark, folder, cfg),
-                                             apply_thresholds_dc(spark, folder, cfg)])
+    run = ThresholdRun(spark, folder, cfg)
+    return reports.checks_without_threshold([run.applied_uc, run.applied_dc])
 
 
 def expected_vs_unexpected(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Violations split into expected and unexpected ones."""
-    out = reports.split_expected(violation_list(spark, folder, cfg), cfg.expected_pattern, cfg.expected_apps)
+    out = reports.split_expected(ThresholdRun(spark, folder, cfg).violations, cfg.expected_pattern,
+                                 cfg.expected_apps)
     return out.select("site", "check_name", "check_name_app", "value_output", "expected")
 
 
 def prior_study_issues(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Previous-cycle review decisions of the study application."""
-    ir = _t(spark, folder)["issue_review"]
+    ir = TableFolder(spark, folder).table("issue_review", ["site", "check_name_app", "finalflag", "app", "version"])
     return ir.filter((F.col("app") == cfg.flag1_app) & (F.col("version") == cfg.previous_version)) \
         .select("site", "check_name_app", "finalflag")

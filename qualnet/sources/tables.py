@@ -13,8 +13,12 @@ class TableFolder:
 
     Scans are lazy; Catalyst prunes columns and pushes filters into the
     Parquet reader, so asking for a table costs nothing until it is used.
+    Schemas are remembered per path and modification time, so repeated scans
+    of an unchanged table skip footer inference.
     """
 
+    _schemas: dict[tuple[str, int], T.StructType] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -22,8 +26,21 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def _stamp(self, path: str) -> int:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(p).getModificationTime()
+
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        path = self.path(name)
+        key = (path, self._stamp(path))
+        schema = self._schemas.get(key)
+        if schema is None:
+            df = self.spark.read.parquet(path)
+            self._schemas[key] = df.schema
+        else:
+            df = self.spark.read.schema(schema).parquet(path)
         return df.select(*columns) if columns else df
 
     def __getitem__(self, name: str) -> DataFrame:
