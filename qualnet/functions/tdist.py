@@ -3,9 +3,9 @@
 Outlier cut-offs need the t quantile of the chosen tail probability for
 n - 1 degrees of freedom, where n is the number of sites in a group. The
 quantile is computed once per (p, df) in plain Python for small df (a
-literal map of at most ``EXACT_DF`` entries, built from the rule, not a
-stored table) and by the Cornish-Fisher series in 1/df for larger df, which
-is exact to about 1e-9 there. No Python runs inside Spark tasks.
+constant array of ``EXACT_DF`` entries, built from the rule, not a stored
+table) and by the Cornish-Fisher series in 1/df for larger df, which is
+exact to about 1e-9 there. No Python runs inside Spark tasks.
 """
 
 from __future__ import annotations
@@ -99,15 +99,20 @@ def _cornish_fisher(p: float, df: Column) -> Column:
             + F.lit(g3) / F.pow(v, 3) + F.lit(g4) / F.pow(v, 4))
 
 
+@lru_cache(maxsize=64)
+def _exact_table_sql(p: float) -> str:
+    """SQL array literal of t(p, k) for k = 1..EXACT_DF (index k - 1)."""
+    return "array(" + ", ".join(f"{t_quantile(p, k)!r}D" for k in range(1, EXACT_DF + 1)) + ")"
+
+
 def t_quantile_col(p: float, df: Column) -> Column:
     """Column of t quantiles for a column of integer degrees of freedom.
 
-    NULL when df < 1 (a group of one site has no spread).
+    NULL when df < 1 (a group of one site has no spread). The exact values
+    travel as one constant array expression (folded by the optimizer), so
+    building the column costs one call into the JVM.
     """
-    pairs = []
-    for k in range(1, EXACT_DF + 1):
-        pairs += [F.lit(k), F.lit(t_quantile(p, k))]
-    exact = F.create_map(*pairs)
+    exact = F.expr(_exact_table_sql(p))
     return (F.when(df < 1, F.lit(None).cast("double"))
             .when(df <= EXACT_DF, F.element_at(exact, df.cast("int")))
             .otherwise(_cornish_fisher(p, df)))

@@ -1,12 +1,21 @@
 """Result-table sinks: replace, distinct append, CSV export, write many.
 
 A table is a folder; each write commits a new version sub-folder
-``v<timestamp>-<id>`` and readers take the newest committed one (marked by
-Spark's ``_SUCCESS`` file). A write therefore never overwrites data that a
-reader -- including the job itself, when it appends to a table it has just
-read -- may still be scanning, and nothing that the library did not write in
-the same run is ever removed. Older versions stay in place for readers
-still on them and for auditing; retiring them is the operator's choice.
+``v<timestamp>-<id>`` and readers take the newest committed one. The store
+marks a version committed (``_COMMITTED``) only after Spark's write job has
+finished and, where empty results are skipped, after the written rows were
+found non-empty -- so the written frame is computed once, and readers never
+see a partial or skipped version. A write therefore never overwrites data
+that a reader -- including the job itself, when it appends to a table it
+has just read -- may still be scanning, and nothing that the library did
+not write in the same run is ever removed (a skipped empty version is
+removed by the write that made it). Older versions stay in place for
+readers still on them and for auditing; retiring them is the operator's
+choice.
+
+Several tables are written concurrently: each write is its own Spark job,
+submitted from its own thread, so small result tables share the cluster
+instead of queueing behind each other.
 """
 
 from __future__ import annotations
@@ -14,9 +23,13 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
+DEFAULT_WRITE_PARALLELISM = 8
+
 
 class TableStore:
     """Versioned Parquet tables under one root folder (local, HDFS or object store)."""
@@ -39,7 +52,7 @@ class TableStore:
         for st in self._fs.listStatus(base):
             p = st.getPath()
             if st.isDirectory() and p.getName().startswith("v") and \
-                    self._fs.exists(self._Path(p, "_SUCCESS")):
+                    self._fs.exists(self._Path(p, COMMIT_MARKER)):
                 out.append(p.getName())
         return sorted(out)
 
@@ -60,11 +73,23 @@ class TableStore:
         stamp = f"{time.time_ns():020d}"
         return f"{self.table_path(name)}/v{stamp}-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, name: str, df: DataFrame) -> str:
-        """Commit ``df`` as the new content of ``name``; returns the version path."""
+    def _commit(self, path: str) -> str:
+        self._fs.create(self._Path(path, COMMIT_MARKER), False).close()
+        return path
+
+    def replace(self, name: str, df: DataFrame, skip_empty: bool = False) -> str | None:
+        """Commit ``df`` as the new content of ``name``; returns the version path.
+
+        With ``skip_empty`` an empty result commits nothing (None is
+        returned) and the table keeps its previous version. Emptiness is
+        read from the written files, so ``df`` is computed only once.
+        """
         path = self._new_version(name)
         df.write.mode("errorifexists").parquet(path)
-        return path
+        if skip_empty and self.spark.read.parquet(path).isEmpty():
+            self._fs.delete(self._Path(path), True)
+            return None
+        return self._commit(path)
 
     def append_distinct(self, name: str, df: DataFrame, initial: DataFrame | None = None) -> str:
         """Union ``df`` with the current content (or ``initial`` if absent), distinct.
@@ -87,7 +112,7 @@ class TableStore:
         path = self._new_version(name)
         (df.write.mode("errorifexists").option("header", True)
          .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
-        return path
+        return self._commit(path)
 
     def read_csv(self, name: str, schema=None) -> DataFrame:
         path = self.latest_path(name)
@@ -97,14 +122,25 @@ class TableStore:
         reader = reader.schema(schema) if schema is not None else reader
         return reader.csv(path)
 
-    def write_many(self, tables: Mapping[str, DataFrame], append: bool) -> dict[str, str | None]:
-        """Write several tables: distinct append, or replace skipping empty ones."""
-        written: dict[str, str | None] = {}
-        for name, df in tables.items():
+    def write_many(self, tables: Mapping[str, DataFrame], append: bool,
+                   parallelism: int | None = None) -> dict[str, str | None]:
+        """Write several tables: distinct append, or replace skipping empty ones.
+
+        Up to ``parallelism`` writes run at once (default: the session's
+        ``qualnet.write.parallelism``, else 8).
+        """
+        names = list(tables)
+        if parallelism is None:
+            parallelism = int(self.spark.conf.get("qualnet.write.parallelism",
+                                                  str(DEFAULT_WRITE_PARALLELISM)))
+
+        def write(name: str) -> str | None:
             if append:
-                written[name] = self.append_distinct(name, df)
-            elif df.isEmpty():
-                written[name] = None
-            else:
-                written[name] = self.replace(name, df)
-        return written
+                return self.append_distinct(name, tables[name])
+            return self.replace(name, tables[name], skip_empty=True)
+
+        if not names:
+            return {}
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
+            paths = list(pool.map(write, names))
+        return dict(zip(names, paths))

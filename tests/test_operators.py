@@ -199,6 +199,28 @@ def test_store_versions_and_distinct_append(spark):
     assert spark.read.parquet(first).count() == 2        # the older version is still readable
 
 
+def test_store_write_many_skips_empty_and_keeps_previous(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    store.replace("kept", a)
+    before = store.latest_path("kept")
+    tables = {f"t{i}": a.filter(a.k <= i) for i in range(4)}
+    tables["kept"] = a.filter("k > 5")
+    written = store.write_many(tables, append=False, parallelism=4)
+    assert written["t0"] is None and not store.exists("t0")
+    assert written["kept"] is None and store.latest_path("kept") == before
+    assert {i: store.read(f"t{i}").count() for i in (1, 2, 3)} == {1: 1, 2: 2, 3: 2}
+
+
+def test_store_ignores_versions_without_commit_marker(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    store = TableStore(spark, root)
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    committed = store.replace("t", a)
+    a.union(a).write.parquet(f"{root}/t/v99999999999999999999-unfinished")  # no marker: still being written
+    assert store.latest_path("t") == committed
+
+
 def test_stream_restart_neither_loses_nor_double_counts(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = ("condition_occurrence_id long, person_id long, site string, condition_concept_id long, "
