@@ -233,15 +233,21 @@ def ecp_outlier_flags(spark: SparkSession, folder: str, categories: DataFrame,
                                    "check_name", p=cfg.outlier_p, tail=cfg.outlier_tail)
 
 
-def anomaly_thresholds(spark: SparkSession, folder: str, conceptset: DataFrame,
-                       categories: DataFrame, dp_flags: DataFrame | None = None,
-                       cfg: CycleConfig = DEFAULT) -> DataFrame:
-    """One-sided thresholds from anomaly bounds: lower for bmc and ecp, upper for dp."""
-    bmc = anomaly.anomaly_thresholds(bmc_outlier_flags(spark, folder, conceptset, cfg),
-                                     "check_type", "lt", "_rows", "rows")
-    ecp = ecp_outlier_flags(spark, folder, categories, cfg).withColumn("check_type", F.lit("ecp"))
-    ecp = anomaly.anomaly_thresholds(ecp, "check_type", "lt", "_person", "person")
+def thresholds_from_flags(bmc_flags: DataFrame, ecp_flags: DataFrame,
+                          dp_flags: DataFrame | None = None) -> DataFrame:
+    """One-sided thresholds from flagged rows: lower for bmc and ecp, upper for dp."""
+    bmc = anomaly.anomaly_thresholds(bmc_flags, "check_type", "lt", "_rows", "rows")
+    ecp = anomaly.anomaly_thresholds(ecp_flags.withColumn("check_type", F.lit("ecp")), "check_type", "lt",
+                                     "_person", "person")
     out = bmc.unionByName(ecp)
     if dp_flags is not None:
         out = out.unionByName(anomaly.anomaly_thresholds(dp_flags, "check_type", "gt", None, "rows"))
     return out
+
+
+def anomaly_thresholds(spark: SparkSession, folder: str, conceptset: DataFrame,
+                       categories: DataFrame, dp_flags: DataFrame | None = None,
+                       cfg: CycleConfig = DEFAULT) -> DataFrame:
+    """One-sided thresholds from anomaly bounds: lower for bmc and ecp, upper for dp."""
+    return thresholds_from_flags(bmc_outlier_flags(spark, folder, conceptset, cfg),
+                                 ecp_outlier_flags(spark, folder, categories, cfg), dp_flags)

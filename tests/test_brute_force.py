@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from qualnet.functions.stats import MAD_SCALE
 from qualnet.functions.tdist import t_quantile
 from qualnet.operators import anomaly, concepts, reports
-from qualnet.plans import jobs
+from qualnet.plans import checks, jobs
 from qualnet.plans.output import store_for
 
 
@@ -101,12 +101,25 @@ def test_candidate_vocabularies_match_brute_force(spark):
     assert got == sorted(want)
 
 
+def same_rows(a, b, places=9):
+    """Equal as multisets, doubles compared after rounding.
+
+    Sums and means of doubles depend on the order rows arrive in after a
+    shuffle, so two runs may differ in the last bits.
+    """
+    def norm(df):
+        return df.select(*[F.round(c, places).alias(c) if t in ("double", "float") else F.col(c)
+                           for c, t in df.dtypes])
+    a, b = norm(a), norm(b.select(*a.columns))
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_violation_csv_round_trip(spark, data_root):
     folder = f"{data_root}/odd"
     written = jobs.default_violations(spark, folder)
     jobs.violation_csv_export(spark, folder)
     back = store_for(spark, folder).read_csv("violations_csv", schema=written.schema)
-    assert back.exceptAll(written).isEmpty() and written.exceptAll(back).isEmpty()
+    assert same_rows(written, back)
     text = jobs.violation_csv_export(spark, folder)
     assert text.count() == written.count()
 
@@ -127,5 +140,8 @@ def test_postprocess_job_writes_what_it_builds(spark, data_root):
             continue
         stored = store.read(name)
         assert stored.count() == summary[name] == df.count(), name
-        cols = [F.col(c) for c in df.columns]
-        assert stored.select(*cols).exceptAll(df).isEmpty() and df.exceptAll(stored.select(*cols)).isEmpty(), name
+        assert same_rows(df, stored), name
+    from_store = checks.thresholds_from_flags(store.read("bmc_anom_pp"), store.read("ecp_output_pp"))
+    fresh = checks.anomaly_thresholds(spark, folder, conceptset, categories)
+    assert fresh.count() > 0
+    assert same_rows(fresh, from_store)
