@@ -67,10 +67,12 @@ def attach_dist_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
         F.min(x).over(w).alias("min_val"),
         F.count(F.lit(1)).over(w).alias("total_ct"),
     )
-    out = out.withColumn("mad_val", F.lit(MAD_SCALE) * F.median(F.abs(x - F.col("median_val"))).over(w))
-    out = out.withColumn("cov_val", F.try_divide(F.col("sd_val"), F.col("mean_val")))
-    out = out.withColumn("range_val", F.col("max_val") - F.col("min_val"))
-    return out
+    return out.select(
+        "*",
+        (F.lit(MAD_SCALE) * F.median(F.abs(x - F.col("median_val"))).over(w)).alias("mad_val"),
+        F.try_divide(F.col("sd_val"), F.col("mean_val")).alias("cov_val"),
+        (F.col("max_val") - F.col("min_val")).alias("range_val"),
+    )
 
 
 def eligibility(mean: str = "mean_val", median: str = "median_val", rng: str = "range_val",

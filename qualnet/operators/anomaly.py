@@ -70,30 +70,31 @@ def detect_outliers(df: DataFrame, column_analysis: str, column_variable: str |
     eligible = F.col(column_eligible) == "yes"
     x = F.when(eligible, F.col(column_analysis).cast("double"))
     w = Window.partitionBy(*by)
-    n = F.count(x).over(w)
     centre = F.avg(x).over(w) if center == "mean" else F.median(x).over(w)
-    out = df.withColumn("_n", n).withColumn("_centre", centre)
+    stats = [F.count(x).over(w).alias("_n"), centre.alias("_centre")]
+    if scale == "mad":
+        stats.append(F.median(x).over(w).alias("_med"))
+    out = df.select("*", *stats)
     if scale == "mad":
-        med = F.median(x).over(w)
-        out = out.withColumn("_med", med)
         spread = F.lit(MAD_SCALE) * F.median(F.abs(x - F.col("_med"))).over(w)
     else:
         spread = F.stddev_samp(x).over(w)
-    out = out.withColumn("_scale", spread)
+    out = out.select("*", spread.alias("_scale"))
     tq = t_quantile_col(p, F.col("_n") - 1)
-    upper = F.col("_centre") + tq * F.col("_scale")
-    lower = F.col("_centre") - tq * F.col("_scale")
     has = F.col("_n") > 0
-    out = out.withColumn("upper_tail", F.when(eligible & has & F.lit(tail in ("both", "upper")), upper)
-                         .cast("double"))
-    out = out.withColumn("lower_tail", F.when(eligible & has & F.lit(tail in ("both", "lower")), lower)
-                         .cast("double"))
+    upper = F.when(eligible & has & F.lit(tail in ("both", "upper")),
+                   F.col("_centre") + tq * F.col("_scale")).cast("double")
+    lower = F.when(eligible & has & F.lit(tail in ("both", "lower")),
+                   F.col("_centre") - tq * F.col("_scale")).cast("double")
+    out = out.select(*[c for c in out.columns if c not in ("upper_tail", "lower_tail")],
+                     upper.alias("upper_tail"), lower.alias("lower_tail"))
     v = F.col(column_analysis)
     flag = (F.when(~F.coalesce(eligible, F.lit(False)), F.lit("no outlier in group"))
             .when(F.coalesce(v < F.col("lower_tail"), F.lit(False))
                   | F.coalesce(v > F.col("upper_tail"), F.lit(False)), F.lit("outlier"))
             .otherwise(F.lit("not outlier")))
-    return out.withColumn("anomaly_yn", flag).drop("_n", "_centre", "_med", "_scale")
+    keep = [c for c in out.columns if c not in ("_n", "_centre", "_med", "_scale", "anomaly_yn")]
+    return out.select(*keep, flag.alias("anomaly_yn"))
 
 
 def clip_outliers_for_plot(flagged: DataFrame, totals: DataFrame,
