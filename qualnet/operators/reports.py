@@ -32,11 +32,19 @@ def issues_by_check_type(vwm: DataFrame, threshold_limits: DataFrame, total_labe
 
 
 def sites_per_check(vwm: DataFrame, total_label: str = "total") -> DataFrame:
-    """Distinct violating sites per check application, labelled with the type's total."""
+    """Distinct violating sites per check application, labelled with the type's total.
+
+    One rollup over (check type, application) counts distinct sites at both
+    levels in a single pass; the type's count is spread to its applications
+    with a window over the type (one row per application of the type).
+    Applications without a check type are left out.
+    """
     v = vwm.filter(F.col("site") != total_label)
-    per_app = v.groupBy("check_type", "check_name_app").agg(F.count_distinct("site").alias("n_sites"))
-    per_type = v.groupBy("check_type").agg(F.count_distinct("site").alias("_type_sites"))
-    out = per_app.join(per_type, "check_type")
+    levels = v.rollup("check_type", "check_name_app").agg(F.count_distinct("site").alias("n_sites"),
+                                                          F.grouping_id().alias("_g"))
+    levels = levels.filter((F.col("_g") <= 1) & F.col("check_type").isNotNull())
+    type_sites = F.max(F.when(F.col("_g") == 1, F.col("n_sites"))).over(Window.partitionBy("check_type"))
+    out = levels.select("*", type_sites.alias("_type_sites")).filter(F.col("_g") == 0)
     return out.select("check_type", "check_name_app", "n_sites",
                       F.concat(F.col("check_type"), F.lit(" ("), F.col("_type_sites").cast("string"),
                                F.lit(" sites)")).alias("label"))
