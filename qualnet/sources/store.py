@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,12 +122,14 @@ class TableStore:
         reader = reader.schema(schema) if schema is not None else reader
         return reader.csv(path)
 
-    def write_many(self, tables: Mapping[str, DataFrame], append: bool,
+    def write_many(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], append: bool,
                    parallelism: int | None = None) -> dict[str, str | None]:
         """Write several tables: distinct append, or replace skipping empty ones.
 
-        Up to ``parallelism`` writes run at once (default: the session's
-        ``qualnet.write.parallelism``, else 8).
+        A table may be given as a frame or as a function building it; a
+        builder runs in the writing thread, so planning one table overlaps
+        with running the others. Up to ``parallelism`` writes run at once
+        (default: the session's ``qualnet.write.parallelism``, else 8).
         """
         names = list(tables)
         if parallelism is None:
@@ -135,9 +137,11 @@ class TableStore:
                                                   str(DEFAULT_WRITE_PARALLELISM)))
 
         def write(name: str) -> str | None:
+            df = tables[name]
+            df = df() if callable(df) else df
             if append:
-                return self.append_distinct(name, tables[name])
-            return self.replace(name, tables[name], skip_empty=True)
+                return self.append_distinct(name, df)
+            return self.replace(name, df, skip_empty=True)
 
         if not names:
             return {}
