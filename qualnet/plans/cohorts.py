@@ -119,12 +119,13 @@ def demographic_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 def condition_facts_dedup_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid condition facts; bad rows go to a quarantine table with a reason.
 
-    Both tables are written to the result store; the good rows are read
-    back from their committed version.
+    Both tables are written to the result store at the same time (an empty
+    quarantine is still committed, so it never shows an older run's rows);
+    the good rows are read back from their committed version.
     """
     t = _t(spark, folder)
     good, bad = cohort.validate_facts(t["condition_facts"], t["person"])
     store = store_for(spark, folder)
-    store.replace("condition_facts_quarantine", bad)
-    store.replace("condition_facts_valid", good)
+    store.write_many({"condition_facts_quarantine": bad, "condition_facts_valid": good}, append=False,
+                     skip_empty=False)
     return store.read("condition_facts_valid")

@@ -123,8 +123,8 @@ class TableStore:
         return reader.csv(path)
 
     def write_many(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], append: bool,
-                   parallelism: int | None = None) -> dict[str, str | None]:
-        """Write several tables: distinct append, or replace skipping empty ones.
+                   parallelism: int | None = None, skip_empty: bool = True) -> dict[str, str | None]:
+        """Write several tables: distinct append, or replace (skipping empty ones unless told not to).
 
         A table may be given as a frame or as a function building it; a
         builder runs in the writing thread, so planning one table overlaps
@@ -141,7 +141,7 @@ class TableStore:
             df = df() if callable(df) else df
             if append:
                 return self.append_distinct(name, df)
-            return self.replace(name, df, skip_empty=True)
+            return self.replace(name, df, skip_empty=skip_empty)
 
         if not names:
             return {}
