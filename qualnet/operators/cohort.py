@@ -81,20 +81,26 @@ def validate_facts(facts: DataFrame, person: DataFrame) -> tuple[DataFrame, Data
     """Distinct fact rows split into good ones and bad ones with a reason.
 
     Rows sharing an occurrence id are exact copies, so de-duplication keys
-    on the id alone.
+    on the id alone, and a row's reason is the same for all its copies:
+    good rows are de-duplicated before the person join (copies do not
+    travel through it), bad rows -- few -- after it, so finding them does
+    not shuffle every fact a second time.
 
     Bad: end before start, unknown person, or start before the birth date.
     A NULL never makes a row bad.
     """
-    rows = facts.dropDuplicates(["condition_occurrence_id"])
+    key = ["condition_occurrence_id"]
     p = person.select(F.col("person_id").alias("_pid"), utc_date("birth_datetime").alias("_birth"))
-    j = rows.join(p, rows["person_id"] == F.col("_pid"), "left")
-    reason = (F.when(F.col("condition_end_date") < F.col("condition_start_date"), F.lit("end before start"))
-              .when(F.col("person_id").isNotNull() & F.col("_pid").isNull(), F.lit("unknown person"))
-              .when(F.col("condition_start_date") < F.col("_birth"), F.lit("start before birth")))
-    tagged = j.withColumn("reason", reason).drop("_pid", "_birth")
-    good = tagged.filter(F.col("reason").isNull()).drop("reason")
-    bad = tagged.filter(F.col("reason").isNotNull())
+
+    def tag(rows: DataFrame) -> DataFrame:
+        j = rows.join(p, rows["person_id"] == F.col("_pid"), "left")
+        reason = (F.when(F.col("condition_end_date") < F.col("condition_start_date"), F.lit("end before start"))
+                  .when(F.col("person_id").isNotNull() & F.col("_pid").isNull(), F.lit("unknown person"))
+                  .when(F.col("condition_start_date") < F.col("_birth"), F.lit("start before birth")))
+        return j.withColumn("reason", reason).drop("_pid", "_birth")
+
+    good = tag(facts.dropDuplicates(key)).filter(F.col("reason").isNull()).drop("reason")
+    bad = tag(facts).filter(F.col("reason").isNotNull()).dropDuplicates(key)
     return good, bad
 
 
