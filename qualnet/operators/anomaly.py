@@ -114,6 +114,7 @@ def clip_outliers_for_plot(flagged: DataFrame, totals: DataFrame,
               .select(*keys, "lower_tail", "upper_tail").distinct())
     any_bounds = bounds.agg((F.count(F.lit(1)) > 0).alias("_any"))
     t = totals.drop("lower_tail", "upper_tail", "anomaly_yn")
+    # any_bounds is one row (a global aggregate), so broadcasting it is safe.
     with_b = t.join(bounds, keys, "left").crossJoin(F.broadcast(any_bounds))
     with_b = with_b.filter(~F.col("_any") | F.col("lower_tail").isNotNull()).drop("_any")
     rows = flagged.unionByName(with_b, allowMissingColumns=True)

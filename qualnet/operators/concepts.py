@@ -79,6 +79,7 @@ def codeset_coverage(codes: DataFrame, vocabularies: Sequence[str], concept: Dat
     n_found = found.agg(F.count_distinct("concept_id").alias("found"))
     n_mapped = mapped.agg(F.count_distinct("concept_id").alias("mapped"))
     n_std = targets.agg(F.count_distinct("_t").alias("standard"))
+    # Four one-row global counts placed side by side (one output row).
     return n_codes.crossJoin(n_found).crossJoin(n_mapped).crossJoin(n_std)
 
 

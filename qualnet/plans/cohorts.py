@@ -103,7 +103,7 @@ def site_stratification(spark: SparkSession, folder: str) -> DataFrame:
     f = _t(spark, folder).table("condition_facts", ["site", "person_id"])
     per_site = f.groupBy("site").agg(F.count_distinct("person_id").alias("_n"))
     total = f.agg(F.count_distinct("person_id").alias("_total"))
-    j = per_site.crossJoin(F.broadcast(total))
+    j = per_site.crossJoin(F.broadcast(total))  # total is one row (a global aggregate)
     return j.select("site", cohort.suppress("_n").cast("bigint").alias("n"),
                     round_half(F.lit(100.0) * F.col("_n") / F.col("_total"), 1).alias("pct"))
 
