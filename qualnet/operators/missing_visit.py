@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from qualnet.functions.nulls import na_sum, ratio, round_half, with_app
 from qualnet.functions.text import first_word
-from qualnet.operators.facts import distinct_facts
+from qualnet.operators.facts import distinct_facts, kept_type
 
 COUNTS = ["total_ct", "total_id", "total_visits", "missing_visits_total", "missing_visits_distinct"]
 
@@ -22,22 +22,26 @@ def missing_visit_from_facts(facts: DataFrame, excluded_type: str = "EHR problem
     person (a map-side combined shuffle on site, measure and person that
     splits a large site over many tasks) and then per site.
     """
-    keep = F.lower(F.trim(F.col("condition_type"))) != F.lit(excluded_type.lower())
     rows = distinct_facts(facts, ["site", "person_id",
-                                  F.col("visit_occurrence_id").isNull().alias("_no_visit"),
-                                  keep.alias("_keep")])
-    measures = F.when(F.col("_keep"), F.array(F.lit("all conditions"),
-                                              F.lit("conditions excluding problem list"))) \
+                                  F.col("visit_occurrence_id").isNull().alias("no_visit"),
+                                  kept_type(excluded_type).alias("kept")])
+    return missing_visit_from_profile(rows.withColumn("n", F.lit(1)), domain)
+
+
+def missing_visit_from_profile(profile: DataFrame, domain: str = "condition_occurrence") -> DataFrame:
+    """The missing-visit check from counted distinct facts (``n`` each, flags ``no_visit``, ``kept``)."""
+    measures = F.when(F.col("kept"), F.array(F.lit("all conditions"),
+                                             F.lit("conditions excluding problem list"))) \
         .otherwise(F.array(F.lit("all conditions")))
-    tagged = rows.select("site", "person_id", "_no_visit", F.explode(measures).alias("measure"))
+    tagged = profile.select("site", "person_id", "no_visit", "n", F.explode(measures).alias("measure"))
     per_person = tagged.groupBy("site", "measure", "person_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("_no_visit"), 1)).alias("n_missing"))
+        F.sum("n").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("no_visit"), F.col("n"))), F.lit(0)).alias("n_missing"))
     per_site = per_person.groupBy("site", "measure").agg(
-        F.sum("n").alias("total_ct"),
+        F.sum("n").cast("bigint").alias("total_ct"),
         F.count("person_id").alias("total_id"),
-        F.sum(F.col("n") - F.col("n_missing")).alias("total_visits"),
-        F.sum("n_missing").alias("missing_visits_total"),
+        F.sum(F.col("n") - F.col("n_missing")).cast("bigint").alias("total_visits"),
+        F.sum("n_missing").cast("bigint").alias("missing_visits_total"),
         F.count(F.when(F.col("n_missing") > 0, F.col("person_id"))).alias("missing_visits_distinct"))
     per_site = per_site.withColumn(
         "domain", F.when(F.col("measure") == "conditions excluding problem list", F.lit(domain)))

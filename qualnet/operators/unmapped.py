@@ -45,14 +45,21 @@ def uc_by_year_from_facts(facts: DataFrame, version: str,
     merge of per-partition counts, not of its rows.
     """
     rows = distinct_facts(facts, ["site", F.year(date_col).alias("year_date"),
-                                  (F.col(concept_col) == 0).alias("_unmapped")])
-    counts = rows.groupBy("site", "year_date").agg(
-        F.count(F.lit(1)).alias("total_row_ct"),
-        F.count(F.when(F.col("_unmapped"), 1)).alias("total_unmapped_row_ct"))
+                                  (F.col(concept_col) == 0).alias("unmapped")])
+    return uc_by_year_from_profile(rows.withColumn("n", F.lit(1)), version, check_name)
+
+
+def uc_by_year_from_profile(profile: DataFrame, version: str,
+                            check_name: str = "uc_conditions") -> DataFrame:
+    """Unmapped-concept counts per site and year from counted distinct facts (``n`` each)."""
+    counts = profile.groupBy("site", "year_date").agg(
+        F.sum("n").alias("total_row_ct"),
+        F.coalesce(F.sum(F.when(F.col("unmapped"), F.col("n"))), F.lit(0)).alias("total_unmapped_row_ct"))
     return counts.select(
         "site", F.lit("uc").alias("check_type"), F.lit(version).alias("database_version"),
         F.col("year_date").cast("int").alias("year_date"), F.lit(check_name).alias("check_name"),
-        "total_row_ct", "total_unmapped_row_ct")
+        F.col("total_row_ct").cast("bigint").alias("total_row_ct"),
+        F.col("total_unmapped_row_ct").cast("bigint").alias("total_unmapped_row_ct"))
 
 
 def uc_from_facts(facts: DataFrame, measure: str = "conditions",

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from qualnet.functions.stats import MAD_SCALE
 from qualnet.functions.tdist import t_quantile
-from qualnet.operators import anomaly, concepts, reports
+from qualnet.operators import anomaly, concepts, missing_visit, reports, unmapped
+from qualnet.operators.facts import fact_profile
 from qualnet.plans import checks, jobs
 from qualnet.plans.output import store_for
+from qualnet.sources.tables import TableFolder
 
 
 def brute_outliers(rows, p=0.9):
@@ -145,3 +147,13 @@ def test_postprocess_job_writes_what_it_builds(spark, data_root):
     fresh = checks.anomaly_thresholds(spark, folder, conceptset, categories)
     assert fresh.count() > 0
     assert same_rows(fresh, from_store)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_fact_profile_gives_the_direct_counts(spark, data_root, folder):
+    facts = TableFolder(spark, f"{data_root}/{folder}")["condition_facts"]
+    profile = fact_profile(facts)
+    assert same_rows(unmapped.uc_by_year_from_facts(facts, "v59"),
+                     unmapped.uc_by_year_from_profile(profile, "v59"))
+    assert same_rows(missing_visit.missing_visit_from_facts(facts),
+                     missing_visit.missing_visit_from_profile(profile))
