@@ -3,10 +3,12 @@
 Facts arrive in load order; a fact loaded months after it started must
 still update its month, so there is no lateness cut-off and no watermark.
 Each fact becomes two keyed records -- ('r', occurrence id) and ('p',
-person id) -- under its (site, month). One streaming de-duplication over
-(site, month, kind, key) drops repeated facts and repeated persons at once,
-and one aggregation counts what is left: rows and distinct persons per
-site and month. Both states live in the checkpoint folder, so a restarted
+person id) -- under its (site, month). Records are first made distinct
+within each Arrow batch of a partition (stateless, before the shuffle, so
+many copies of one fact do not all travel to one task); then one streaming
+de-duplication over (site, month, kind, key) drops repeated facts and
+repeated persons across batches, and one aggregation counts what is left:
+rows and distinct persons per site and month. Both states live in the checkpoint folder, so a restarted
 query resumes from the last committed batch without losing or
 double-counting rows. After each batch the complete aggregate
 (sites x months, small) is committed as a new table version, so a replayed
@@ -15,6 +17,9 @@ batch commits the same rows again and readers never see a partial one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,13 +41,27 @@ FACT_SCHEMA = T.StructType([
 ])
 
 
+KEYS = ["site", "month_end", "kind", "key"]
+
+
+def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct keyed records of each Arrow batch (a map-side combine before the shuffle).
+
+    Streaming de-duplication has no partial step of its own: without this,
+    every copy of a fact travels to the one task owning its key.
+    """
+    for batch in batches:
+        if batch.num_rows:
+            yield from pa.Table.from_batches([batch]).group_by(KEYS).aggregate([]).select(KEYS).to_batches()
+
+
 def monthly_counts_stream(facts: DataFrame) -> DataFrame:
     """Streaming (or batch) frame of rows and distinct persons per site and month."""
     month = F.last_day("condition_start_date")
     keyed = facts.select("site", month.alias("month_end"), F.inline(F.array(
         F.struct(F.lit("r").alias("kind"), F.col("condition_occurrence_id").alias("key")),
         F.struct(F.lit("p").alias("kind"), F.col("person_id").alias("key")))))
-    once = keyed.dropDuplicates(["site", "month_end", "kind", "key"])
+    once = keyed.mapInArrow(_distinct_in_batch, keyed.schema).dropDuplicates(KEYS)
     return once.groupBy("site", "month_end").agg(
         F.count(F.when(F.col("kind") == "r", 1)).alias("row_cts"),
         F.count(F.when(F.col("kind") == "p", 1)).alias("row_pts"))
