@@ -5,7 +5,8 @@ n - 1 degrees of freedom, where n is the number of sites in a group. The
 quantile is computed once per (p, df) in plain Python for small df (a
 constant array of ``EXACT_DF`` entries, built from the rule, not a stored
 table) and by the Cornish-Fisher series in 1/df for larger df, which is
-exact to about 1e-9 there. No Python runs inside Spark tasks.
+exact to about 1e-9 there. The quantiles are computed once when the plan is
+built; no Python runs inside Spark tasks for them.
 """
 
 from __future__ import annotations
