@@ -213,6 +213,14 @@ def test_store_write_many_skips_empty_and_keeps_previous(spark):
     assert {i: store.read(f"t{i}").count() for i in (1, 2, 3)} == {1: 1, 2: 2, 3: 2}
 
 
+def test_written_summary_of_nothing_is_empty(spark):
+    from qualnet.plans.jobs import written_summary
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
+    store.write_many({"t": spark.createDataFrame([], "k int")}, append=False)
+    out = written_summary(store, ["t"])
+    assert out.columns == ["table_name", "rows"] and out.count() == 0
+
+
 def test_store_ignores_versions_without_commit_marker(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
     store = TableStore(spark, root)
