@@ -216,8 +216,9 @@ def test_store_write_many_skips_empty_and_keeps_previous(spark):
 def test_written_summary_of_nothing_is_empty(spark):
     from qualnet.plans.jobs import written_summary
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
-    store.write_many({"t": spark.createDataFrame([], "k int")}, append=False)
-    out = written_summary(store, ["t"])
+    store.replace("t", spark.createDataFrame([(1,)], "k int"))   # an earlier run's version
+    written = store.write_many({"t": spark.createDataFrame([], "k int")}, append=False)
+    out = written_summary(spark, written)
     assert out.columns == ["table_name", "rows"] and out.count() == 0
 
 
