@@ -1,119 +1,49 @@
-"""Student-t quantiles for outlier cut-offs, as a Spark column.
+"""Student-t quantiles for columns of group sizes.
 
-Outlier cut-offs need the t quantile of the chosen tail probability for
-n - 1 degrees of freedom, where n is the number of sites in a group. The
-quantile is computed once per (p, df) in plain Python for small df (a
-constant array of ``EXACT_DF`` entries, built from the rule, not a stored
-table) and by the Cornish-Fisher series in 1/df for larger df, which is
-exact to about 1e-9 there. The quantiles are computed once when the plan is
-built; no Python runs inside Spark tasks for them.
+The quantile solves P(T <= t) = p. With t = sqrt(df) tan(a) the density turns
+into a power of a cosine, which is integrated over a fixed set of nodes, and
+the angle is found by halving its interval. The same rule serves every df.
 """
 
 from __future__ import annotations
 
 import math
 from functools import lru_cache
-from statistics import NormalDist
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_DF = 200
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def _reg_inc_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_cdf(t: float, df: float) -> float:
-    """P(T <= t) for Student's t with df degrees of freedom."""
-    x = df / (df + t * t)
-    tail = 0.5 * _reg_inc_beta(df / 2.0, 0.5, x)
-    return 1.0 - tail if t >= 0 else tail
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(96)
 
 
 @lru_cache(maxsize=4096)
 def t_quantile(p: float, df: int) -> float:
-    """Quantile of Student's t (bisection on the cdf); NaN for df < 1."""
-    if df < 1 or not 0.0 < p < 1.0:
-        return float("nan")
+    """The t with P(T <= t) = p for ``df`` degrees of freedom (1 or more)."""
     if p < 0.5:
-        return -t_quantile(1.0 - p, df)
-    lo, hi = 0.0, 1.0
-    while t_cdf(hi, df) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if t_cdf(mid, df) < p:
-            lo = mid
+        return -t_quantile(1 - p, df)
+    scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
+    # Beyond 40 standard widths no probability is left.
+    low, high = 0.0, min(math.pi / 2, 40 / math.sqrt(df))
+    for _ in range(60):
+        angle = (low + high) / 2
+        inside = np.cos((_NODES + 1) * angle / 2) ** (df - 1)
+        if 0.5 + scale * angle / 2 * float(_WEIGHTS @ inside) < p:
+            low = angle
         else:
-            hi = mid
-        if hi - lo < 1e-13:
-            break
-    return (lo + hi) / 2.0
-
-
-def _cornish_fisher(p: float, df: Column) -> Column:
-    z = NormalDist().inv_cdf(p)
-    g1 = (z ** 3 + z) / 4.0
-    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96.0
-    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384.0
-    g4 = (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160.0
-    v = df.cast("double")
-    return (F.lit(z) + F.lit(g1) / v + F.lit(g2) / F.pow(v, 2)
-            + F.lit(g3) / F.pow(v, 3) + F.lit(g4) / F.pow(v, 4))
-
-
-@lru_cache(maxsize=64)
-def _exact_table_sql(p: float) -> str:
-    """SQL array literal of t(p, k) for k = 1..EXACT_DF (index k - 1)."""
-    return "array(" + ", ".join(f"{t_quantile(p, k)!r}D" for k in range(1, EXACT_DF + 1)) + ")"
+            high = angle
+    return math.sqrt(df) * math.tan((low + high) / 2)
 
 
 def t_quantile_col(p: float, df: Column) -> Column:
-    """Column of t quantiles for a column of integer degrees of freedom.
+    """Column of t quantiles for a column of degrees of freedom; NULL below 1.
 
-    NULL when df < 1 (a group of one site has no spread). The exact values
-    travel as one constant array expression (folded by the optimizer), so
-    building the column costs one call into the JVM.
+    Groups of one size share a quantile, so a batch computes one for each size.
     """
-    exact = F.expr(_exact_table_sql(p))
-    return (F.when(df < 1, F.lit(None).cast("double"))
-            .when(df <= EXACT_DF, F.element_at(exact, df.cast("int")))
-            .otherwise(_cornish_fisher(p, df)))
+    @F.pandas_udf("double")
+    def quantiles(sizes: pd.Series) -> pd.Series:
+        known = {n: t_quantile(p, int(n)) for n in sizes.dropna().unique() if n >= 1}
+        return sizes.map(known).astype("float64")
+
+    return quantiles(df.cast("long"))

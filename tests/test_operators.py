@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from qualnet.functions.nulls import na_sum, ratio, round_half
 from qualnet.functions.sequence import dense_sequence
-from qualnet.functions.tdist import EXACT_DF, t_quantile, t_quantile_col
+from qualnet.functions.tdist import t_quantile, t_quantile_col
 from qualnet.functions.text import remove_first
 from qualnet.operators import anomaly, cohort, concordance, cycle_change, masking, thresholds
 from qualnet.sources.store import TableStore
@@ -45,12 +45,13 @@ def test_t_quantiles_match_printed_tables():
     assert round(t_quantile(0.975, 1), 3) == 12.706
 
 
-def test_t_quantile_column_is_continuous_at_the_table_edge(spark):
-    df = spark.createDataFrame([(EXACT_DF,), (EXACT_DF + 1,), (0,)], "df int")
+def test_t_quantile_column_covers_all_sizes(spark):
+    df = spark.createDataFrame([(0,), (1,), (30,), (200,), (201,), (1_000_000,), (None,)], "df int")
     got = [r.q for r in df.select(t_quantile_col(0.9, F.col("df")).alias("q")).collect()]
-    assert got[0] == pytest.approx(t_quantile(0.9, EXACT_DF), abs=1e-12)
-    assert got[1] == pytest.approx(t_quantile(0.9, EXACT_DF + 1), abs=1e-8)
-    assert got[2] is None
+    # Printed tables: 3.078 for 1, 1.310 for 30, 1.286 for 200 and the normal quantile 1.2816 in the limit.
+    assert got[0] is None and got[-1] is None
+    assert [round(x, 3) for x in got[1:-1]] == [3.078, 1.310, 1.286, 1.286, 1.282]
+    assert got[3] > got[4] > got[5]
 
 
 def test_dense_sequence_equals_rank(spark):
