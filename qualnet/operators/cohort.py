@@ -18,7 +18,7 @@ from qualnet.operators.facts import utc_date
 
 def distinct_count(df: DataFrame, col: str) -> DataFrame:
     """One row ``n``: distinct values of ``col``, a NULL counting as one value."""
-    return df.agg((F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))).cast("bigint").alias("n"))
+    return df.agg((F.count_distinct(col) + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))).cast("bigint").alias("n"))
 
 
 def crosswalk(ids: DataFrame, id_col: str, seq_col: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from qualnet.functions.sequence import dense_sequence
 
 MASK_COLUMNS = ("sitenum", "site_anon")
+#: Labels of rows over the whole network.
+PSEUDO_SITES = ("total", "all", "allsite_median", "allsite_mean")
 
 
 def site_mask(sites: DataFrame, seed: int | None = None, label: str = "site ") -> DataFrame:
@@ -40,6 +42,19 @@ def attach_mask(table: DataFrame, mask: DataFrame, keep_labels: tuple[str, ...]
         .withColumn("sitenum", F.when(kept, F.lit(None).cast("int")).otherwise(F.col("sitenum")))
 
 
+def replace_sites(table: DataFrame, mask: DataFrame) -> DataFrame:
+    """Put each site's label in place of its name and add ``sitenum``.
+
+    Pseudo-sites of network rows keep their label. A site that the mask lacks,
+    or a missing one, becomes 'unknown site', so no name can slip through.
+    """
+    columns = [c for c in table.columns if c not in MASK_COLUMNS]
+    label = (F.when(F.col("site").isin(*PSEUDO_SITES), F.col("site"))
+             .otherwise(F.coalesce("site_anon", F.lit("unknown site"))))
+    return (table.select(*columns).join(mask.filter(~F.col("site").isin(*PSEUDO_SITES)), "site", "left")
+            .select(*[label.alias(c) if c == "site" else F.col(c) for c in columns], "sitenum"))
+
+
 def site_tables(tables: Mapping[str, DataFrame], marker: str = "pp",
                 exclude: tuple[str, ...] = ("redcap", "review")) -> list[str]:
     """Names of post-processed tables that carry a site column, review exports excluded."""

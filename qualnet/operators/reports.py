@@ -57,29 +57,22 @@ def issues_per_site(violations: DataFrame, previous: DataFrame) -> DataFrame:
     return cur.join(prev, "site", "left")
 
 
-def new_or_recurring(violations: DataFrame, previous: DataFrame, tol: float = 0.005) -> DataFrame:
-    """Mark violations new (Y) or recurring (N) against the previous cycle, with a trend.
+def new_or_recurring(violations: DataFrame, previous: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Compare each violation with the value that violated in the previous cycle.
 
-    Trend: 'circle' when the value is unchanged (within ``tol``),
-    'arrow-up' when it moved toward compliance, 'arrow-down' when away,
-    'minus' for new issues. Several previous rows per key fan out.
+    ``status`` is 'new' or 'recurring'. ``trend`` is 'improved', 'worse' or
+    'unchanged' by the distance towards compliance, and NULL for new issues.
+    Several previous rows of one site, application and operator count as the
+    one with the lowest threshold; repeated rows change nothing.
     """
-    prev = previous.select("site", "check_name_app", F.col("threshold").alias("threshold_prev"),
-                           F.col("value_output").alias("value_prev"))
-    j = violations.join(prev, ["site", "check_name_app"], "left")
-    new = F.when(F.col("value_prev").isNull(), F.lit("Y")).otherwise(F.lit("N"))
-    v, p, op = F.col("value_output"), F.col("value_prev"), F.col("threshold_operator")
-    recurring = F.col("value_prev").isNotNull()
-
-    def t(c):
-        return F.coalesce(c, F.lit(False))
-
-    trend = (F.when(t(recurring & ((v == p) | (F.abs(p - v) < tol))), F.lit("circle"))
-             .when(t(recurring & (((op == "lt") & (v > p)) | ((op == "gt") & (v < p)))), F.lit("arrow-up"))
-             .when(t(recurring & (((op == "lt") & (v < p)) | ((op == "gt") & (v > p)))), F.lit("arrow-down"))
-             .when(~recurring, F.lit("minus"))
-             .otherwise(F.lit("circle")))
-    return j.select("*", new.alias("new_issue"), trend.alias("better"))
+    keys = ["site", "check_name_app", "threshold_operator"]
+    before = previous.filter("value_output IS NOT NULL").groupBy(*keys).agg(
+        F.min(F.struct("threshold", "value_output"))["value_output"].alias("value_prev"))
+    # A 'gt' threshold is complied with by going down, an 'lt' one by going up.
+    gain = (F.col("value_output") - F.col("value_prev")) * F.when(F.col("threshold_operator") == "gt", -1).otherwise(1)
+    trend = F.when(gain >= tolerance, "improved").when(gain <= -tolerance, "worse").when(gain.isNotNull(), "unchanged")
+    return violations.join(before, keys, "left").withColumns({
+        "status": F.when(F.col("value_prev").isNull(), "new").otherwise("recurring"), "trend": trend})
 
 
 def checks_without_threshold(applied: Sequence[DataFrame], total_label: str = "total") -> DataFrame:
@@ -105,7 +98,7 @@ def attrition(steps: DataFrame) -> DataFrame:
     The frame holds one row per step, so ordering it in one task is free.
     """
     w = Window.orderBy("step")
-    pct = round_half(F.lit(100.0) * F.col("n") / F.lag("n").over(w), 1)
+    pct = round_half(F.try_divide(F.lit(100.0) * F.col("n"), F.lag("n").over(w)), 1)
     return steps.select("step", "label", suppress("n").cast("bigint").alias("n"), pct.alias("pct_prior"))
 
 

@@ -112,7 +112,7 @@ def demographic_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Persons with conditions by race code and sex, small counts suppressed."""
     t = _t(spark, folder)
     persons = t.table("person", ["person_id", "gender_source_value", "race_source_value"])
-    with_facts = persons.join(t.table("condition_facts", ["person_id"]), "person_id", "left_semi")
+    with_facts = persons.join(t.table("condition_facts", ["person_id"]).distinct(), "person_id", "left_semi")
     return reports.persons_by_sex_and_race(with_facts)
 
 

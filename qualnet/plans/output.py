@@ -11,8 +11,8 @@ from qualnet.session import output_root
 from qualnet.sources.store import TableStore
 
 
-def store_for(spark: SparkSession, folder: str) -> TableStore:
-    """The result-table store of one input folder.
+def store_for(spark: SparkSession, folder: str, part: str = "") -> TableStore:
+    """The result-table store of one input folder, or a part of it (one cycle, say).
 
     Results go under the session's output root (``qualnet.output.dir``, else
     the warehouse), in a sub-folder named after the input folder, so runs
@@ -20,4 +20,4 @@ def store_for(spark: SparkSession, folder: str) -> TableStore:
     """
     key = os.path.basename(folder.rstrip("/")) or "input"
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
-    return TableStore(spark, f"{output_root(spark)}/{key}-{digest}")
+    return TableStore(spark, f"{output_root(spark)}/{key}-{digest}" + (f"/{part}" if part else ""))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualnet.config import DEFAULT, CycleConfig
-from qualnet.operators import cycle_change, reports, thresholds, unmapped
+from qualnet.operators import anomaly, cycle_change, reports, thresholds, unmapped
 from qualnet.plans.output import store_for
 from qualnet.sources.tables import TableFolder
 
@@ -146,12 +146,36 @@ def two_sided_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recompute_thresholds_tracked(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
-    """Thresholds recomputed from review, previous cycle and defaults, with provenance."""
+    """Thresholds recomputed from review, previous cycle, anomaly and standard values, with their source."""
     run = ThresholdRun(spark, folder, cfg)
     history = run.t["thresholds_history"]
     previous = history.filter(F.col("database_version") == cfg.previous_version)
     return thresholds.recompute_tracked(run.limits, history.select("site"), previous, run.review,
-                                        cfg.current_version)
+                                        date_thresholds(date_outliers(run.t["dp_output"], cfg)), cfg.current_version)
+
+
+def date_outliers(dp_output: DataFrame, cfg: CycleConfig = DEFAULT) -> DataFrame:
+    """Each site's share of implausible dates beside its check's cut-offs."""
+    check = ["check_type", "check_name", "check_name_app"]
+    stats = anomaly.group_stats(dp_output.select("site", *check, "prop_implausible"), check, "prop_implausible")
+    return anomaly.detect_outliers(stats, "prop_implausible", check, p=cfg.outlier_p, tail="both").select(
+        "site", *check, "prop_implausible", "mean_val", "median_val", "sd_val", "mad_val", "range_val", "total_ct",
+        "analysis_eligible", "lower_tail", "upper_tail", "anomaly_yn")
+
+
+def date_thresholds(outliers: DataFrame) -> DataFrame:
+    """The upper cut-off of each eligible check, once, as its 'gt' threshold."""
+    return (outliers.filter("upper_tail IS NOT NULL")
+            .groupBy("check_type", "check_name", "check_name_app").agg(F.max("upper_tail").alias("threshold"))
+            .withColumn("threshold_operator", F.lit("gt")))
+
+
+def dp_outlier_flags(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
+    """Flag implausible shares of dates, and write the checks' upper thresholds (table dp_thresholds)."""
+    store = store_for(spark, folder, f"cycle-{cfg.previous_version}-{cfg.current_version}")
+    flagged = date_outliers(TableFolder(spark, folder)["dp_output"], cfg)
+    store.replace("dp_thresholds", date_thresholds(flagged))
+    return flagged
 
 
 def threshold_history_append(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
@@ -196,19 +220,11 @@ def issues_per_site(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT
 
 
 def new_or_recurring_issues(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
-    """Current violations marked new or recurring against the previous decisions.
-
-    The previous cycle's thresholds are the history rows of the previous
-    version; a violation recurs when its site and application had one then.
-    Its value is compared with that previous threshold.
-    """
+    """Current violations marked new or recurring, with the trend since the previous cycle's violation."""
     run = ThresholdRun(spark, folder, cfg)
-    hist = run.t["thresholds_history"].filter(F.col("database_version") == cfg.previous_version)
-    prev = hist.select("site", "check_name_app", "threshold",
-                       F.col("threshold").alias("value_output")).distinct()
-    out = reports.new_or_recurring(run.with_metadata, prev)
-    return out.select("site", "check_type", "check_name_app", "threshold", "threshold_operator",
-                      "value_output", "new_issue", "value_prev", "better")
+    return reports.new_or_recurring(run.with_metadata, run.t["violations_previous"]).select(
+        "site", "check_type", "check_name_app", "threshold", "threshold_operator",
+        "value_output", "value_prev", "status", "trend")
 
 
 def checks_without_threshold(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:

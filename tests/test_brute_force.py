@@ -10,6 +10,7 @@ from qualnet.functions.tdist import t_quantile
 from qualnet.operators import anomaly, concepts, missing_visit, reports, unmapped
 from qualnet.operators.facts import fact_profile
 from qualnet.plans import checks, jobs
+from qualnet.config import DEFAULT
 from qualnet.plans.output import store_for
 from qualnet.sources.tables import TableFolder
 
@@ -43,6 +44,7 @@ def test_outlier_flags_match_brute_force(spark):
     rows += [("a", "s7", None, "yes"), ("a", "s8", 0.5, "no"),
              ("b", "s0", 0.3, "yes"), ("b", "s1", 0.7, "no"),
              ("c", "s0", 0.2, "no"), ("c", "s1", 0.9, "no")]
+    rows += [("d", f"s{i}", (i * 37 % 400) / 1000, "yes") for i in range(400)]
     df = spark.createDataFrame(rows, "grp string, site string, x double, analysis_eligible string")
     got = {(r.grp, r.site): (r.lower_tail, r.upper_tail, r.anomaly_yn)
            for r in anomaly.detect_outliers(df, "x", "grp").collect()}
@@ -55,34 +57,19 @@ def test_outlier_flags_match_brute_force(spark):
     assert got[("a", "s5")][2] == "outlier"
 
 
-def test_new_or_recurring_matches_brute_force(spark):
-    cur = [("s1", "a_rows", 0.1, "gt", 0.30), ("s1", "b_rows", 0.5, "lt", 0.20),
-           ("s2", "a_rows", 0.1, "gt", 0.25), ("s3", "a_rows", 0.1, "gt", 0.40),
-           ("s4", "a_rows", 0.1, "gt", None), ("s5", "b_rows", 0.5, "lt", 0.10)]
-    prev = [("s1", "a_rows", 0.1, 0.302), ("s1", "b_rows", 0.5, 0.30), ("s2", "a_rows", 0.1, 0.20),
-            ("s4", "a_rows", 0.1, 0.40), ("s5", "b_rows", 0.5, 0.05), ("s5", "b_rows", 0.5, 0.15)]
-    v = spark.createDataFrame(cur, "site string, check_name_app string, threshold double, "
-                                   "threshold_operator string, value_output double")
-    p = spark.createDataFrame(prev, "site string, check_name_app string, threshold double, value_output double")
-    def key(row):
-        return tuple((x is None, x) for x in row)
-
-    got = sorted(((r.site, r.check_name_app, r.value_prev, r.new_issue, r.better)
-                  for r in reports.new_or_recurring(v, p).collect()), key=key)
-
-    def trend(val, pv, op):
-        if pv is None:
-            return "minus"
-        if val is None or val == pv or abs(pv - val) < 0.005:
-            return "circle"
-        toward = val > pv if op == "lt" else val < pv
-        return "arrow-up" if toward else "arrow-down"
-
-    want = []
-    for site, app, _, op, val in cur:
-        matches = [q[3] for q in prev if q[0] == site and q[1] == app] or [None]
-        want += [(site, app, pv, "Y" if pv is None else "N", trend(val, pv, op)) for pv in matches]
-    assert got == sorted(want, key=key)
+def test_trend_of_recurring_issues(spark):
+    # Made-up issues: one improved, one worse, one unchanged, one new, and one recurring under two thresholds.
+    now = [("s1", "a_rows", "gt", 0.20), ("s2", "a_rows", "gt", 0.40), ("s3", "b_rows", "lt", 0.301),
+           ("s4", "a_rows", "gt", 0.25), ("s5", "b_rows", "lt", 0.10)]
+    before = [("s1", "a_rows", "gt", 0.1, 0.30), ("s1", "a_rows", "gt", 0.1, 0.30), ("s2", "a_rows", "gt", 0.1, 0.20),
+              ("s3", "b_rows", "lt", 0.5, 0.30), ("s5", "b_rows", "lt", 0.4, 0.20), ("s5", "b_rows", "lt", 0.5, 0.05),
+              ("s4", "b_rows", "lt", 0.5, 0.05)]
+    issues = spark.createDataFrame(now, "site string, check_name_app string, threshold_operator string, value_output double")
+    previous = spark.createDataFrame(before, "site string, check_name_app string, threshold_operator string, "
+                                             "threshold double, value_output double")
+    got = sorted((r.site, r.status, r.trend) for r in reports.new_or_recurring(issues, previous).collect())
+    assert got == [("s1", "recurring", "improved"), ("s2", "recurring", "worse"), ("s3", "recurring", "unchanged"),
+                   ("s4", "new", None), ("s5", "recurring", "worse")]
 
 
 def test_candidate_vocabularies_match_brute_force(spark):
@@ -134,12 +121,9 @@ def test_postprocess_job_writes_what_it_builds(spark, data_root):
     categories = spark.createDataFrame([("ecp_height", "vitals")], "check_name string, check_cat string")
     summary = {r.table_name: r.rows for r in
                jobs.check_postprocess_job(spark, folder, conceptset, categories).collect()}
-    store = store_for(spark, folder)
+    store = jobs.cycle_store(spark, folder, DEFAULT)
     built = jobs.postprocessed_tables(spark, folder, conceptset, categories)
     for name, df in built.items():
-        if name not in summary:
-            assert df.isEmpty(), name
-            continue
         stored = store.read(name)
         assert stored.count() == summary[name] == df.count(), name
         assert same_rows(df, stored), name
