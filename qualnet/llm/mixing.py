@@ -21,7 +21,7 @@ from qualnet.session import ensure_checkpoint_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
-#: Words of each budget that the dynamic programme fits exactly.
+#: Words of each budget that the dynamic programme fits exactly, at least; twice the longest document if that is more.
 EXACT_WORDS = 1 << 15
 #: Shelves over which the documents of one source and length are dealt, so that ranking them never meets in one task.
 SHELVES = 256
@@ -30,7 +30,8 @@ SHELVES = 256
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come as near below ``budget`` as possible."""
     taken = np.zeros(len(lengths), np.int64)
-    bulk = max(0, budget - EXACT_WORDS)
+    exact = max(EXACT_WORDS, 2 * int(lengths.max(initial=0)))
+    bulk = max(0, budget - exact)
     total = int((lengths * counts).sum())
     if bulk:
         # The same share of every length; what rounding leaves over is carried to the next shorter one.
@@ -40,7 +41,7 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
             taken[k] = min(int(counts[k]), int(owed // lengths[k]))
             owed -= float(taken[k] * lengths[k])
     rest = budget - int((lengths * taken).sum())
-    room = min(rest, 2 * EXACT_WORDS)
+    room = min(rest, 2 * exact)
     # by[s] is the first item with which s words can be reached; an item is a power of two of one length.
     items, by = [], np.full(room + 1, -1, np.int32)
     by[0] = 0
