@@ -26,6 +26,8 @@ from qualnet.session import ensure_checkpoint_dir
 #: A template subtree is on so many different pages of its host, and on this share of them.
 MIN_PAGES = 5
 MIN_SHARE = 0.1
+#: Parts into which each host's pages are dealt, so that a large site does not land in one task.
+HOST_PARTS = 64
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
                   r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>", re.S)
@@ -182,6 +184,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     # At most the subtrees of a page divided by MIN_SHARE recur so often: the list of a host is short.
     templates = (counts.filter((F.col("subtree") != 0) & (F.col("n") >= MIN_PAGES)).join(sizes, "host").filter("n >= least")
                  .groupBy("host").agg(F.collect_list("subtree").alias("template")).checkpoint())
-    return (pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    # Pages of a host are dealt over several tasks; its short list goes to each.
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    return (pages.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template")
             .mapInArrow(_texts, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
