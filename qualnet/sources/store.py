@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,10 +107,10 @@ class TableStore:
         merged = df if current is None else current.unionByName(df, allowMissingColumns=True)
         return self.replace(name, merged.distinct())
 
-    def write_csv(self, name: str, df: DataFrame) -> str:
-        """CSV export with a header; NULL is written as an empty field."""
+    def write_csv(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> str:
+        """CSV export with a header, one sub-folder per value of ``by``; NULL is written as an empty field."""
         path = self._new_version(name)
-        (df.write.mode("errorifexists").option("header", True)
+        (df.write.mode("errorifexists").partitionBy(*by).option("header", True)
          .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
         return self._commit(path)
 

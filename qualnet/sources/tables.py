@@ -57,7 +57,7 @@ def read_spec_csv(spark: SparkSession, path: str, schema: T.StructType | str) ->
     from pyspark.sql import functions as F
 
     df = (spark.read.option("header", True).option("encoding", "UTF-8")
-          .option("enforceSchema", True).schema(schema).csv(path))
+          .option("enforceSchema", True).option("multiLine", True).schema(schema).csv(path))
     first = df.columns[0]
     if isinstance(df.schema[first].dataType, T.StringType):
         df = df.withColumn(first, F.regexp_replace(F.col(first), "^\ufeff", ""))
