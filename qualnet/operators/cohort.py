@@ -8,6 +8,8 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,13 +39,15 @@ def replace_id(data: DataFrame, id_col: str, xwalk: DataFrame, seq_col: str,
     return out.select(*cols)
 
 
-def dates_to_ages(cohort: DataFrame, person: DataFrame, birth_col: str = "birth_datetime") -> DataFrame:
+def dates_to_ages(cohort: DataFrame, person: DataFrame, birth_col: str = "birth_datetime",
+                  keep: Sequence[str] = ()) -> DataFrame:
     """Every ``*_date`` column becomes ``*_age``: days since the birth date.
 
     Inner join on person_id; date, datetime and timestamp columns are
     dropped afterwards. Ages may be negative; NULL dates give NULL ages.
+    ``keep`` names columns of ``person`` to add.
     """
-    p = person.select("person_id", utc_date(birth_col).alias("_birth"))
+    p = person.select("person_id", utc_date(birth_col).alias("_birth"), *keep)
     j = cohort.join(p, "person_id")
     cols = []
     for f in cohort.schema.fields:
@@ -55,7 +59,17 @@ def dates_to_ages(cohort: DataFrame, person: DataFrame, birth_col: str = "birth_
             continue
         else:
             cols.append(F.col(name))
-    return j.select(*cols)
+    return j.select(*cols, *keep)
+
+
+def scrub(cohort: DataFrame, person: DataFrame) -> DataFrame:
+    """Ages instead of dates, and each person's 1..n rank in id order instead of the id.
+
+    Persons are numbered first, so the cohort is joined once, by plain shuffles.
+    """
+    known = person.select("person_id", "birth_datetime").filter("person_id IS NOT NULL").distinct()
+    aged = dates_to_ages(cohort, dense_sequence(known, ["person_id"], "_number"), keep=["_number"])
+    return aged.withColumn("person_id", F.col("_number")).drop("_number")
 
 
 def add_site(facts: DataFrame, person: DataFrame, name: str = "person_site") -> DataFrame:
@@ -77,31 +91,19 @@ def latest_date_index(facts: DataFrame, date_col: str, index_col: str = "index_d
     return facts.groupBy("person_id").agg(F.max(date_col).alias(index_col))
 
 
-def validate_facts(facts: DataFrame, person: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct fact rows split into good ones and bad ones with a reason.
+def checked_facts(facts: DataFrame, person: DataFrame) -> DataFrame:
+    """Distinct fact rows with the ``reason`` why a row is bad, NULL for good ones.
 
     Rows sharing an occurrence id are exact copies, so de-duplication keys
-    on the id alone, and a row's reason is the same for all its copies:
-    good rows are de-duplicated before the person join (copies do not
-    travel through it), bad rows -- few -- after it, so finding them does
-    not shuffle every fact a second time.
-
-    Bad: end before start, unknown person, or start before the birth date.
-    A NULL never makes a row bad.
+    on the id alone. Bad: end before start, unknown person, or start before
+    the birth date. A NULL never makes a row bad.
     """
-    key = ["condition_occurrence_id"]
     p = person.select(F.col("person_id").alias("_pid"), utc_date("birth_datetime").alias("_birth"))
-
-    def tag(rows: DataFrame) -> DataFrame:
-        j = rows.join(p, rows["person_id"] == F.col("_pid"), "left")
-        reason = (F.when(F.col("condition_end_date") < F.col("condition_start_date"), F.lit("end before start"))
-                  .when(F.col("person_id").isNotNull() & F.col("_pid").isNull(), F.lit("unknown person"))
-                  .when(F.col("condition_start_date") < F.col("_birth"), F.lit("start before birth")))
-        return j.withColumn("reason", reason).drop("_pid", "_birth")
-
-    good = tag(facts.dropDuplicates(key)).filter(F.col("reason").isNull()).drop("reason")
-    bad = tag(facts).filter(F.col("reason").isNotNull()).dropDuplicates(key)
-    return good, bad
+    rows = facts.dropDuplicates(["condition_occurrence_id"])
+    reason = (F.when(F.col("condition_end_date") < F.col("condition_start_date"), F.lit("end before start"))
+              .when(F.col("person_id").isNotNull() & F.col("_pid").isNull(), F.lit("unknown person"))
+              .when(F.col("condition_start_date") < F.col("_birth"), F.lit("start before birth")))
+    return rows.join(p, rows["person_id"] == F.col("_pid"), "left").withColumn("reason", reason).drop("_pid", "_birth")
 
 
 def suppress(c, low: int = 1, high: int = 10):

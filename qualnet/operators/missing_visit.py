@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualnet.functions.nulls import na_sum, ratio, round_half, with_app
@@ -17,10 +17,9 @@ def missing_visit_from_facts(facts: DataFrame, excluded_type: str = "EHR problem
     """Per site two measures -- all facts, and facts excluding one fact type.
 
     Counts per (site, measure): rows, distinct persons, rows with and
-    without a visit id, and distinct persons with a row lacking one. Each
-    fact is tagged with the measures it belongs to, then counted first per
-    person (a map-side combined shuffle on site, measure and person that
-    splits a large site over many tasks) and then per site.
+    without a visit id, and distinct persons with a row lacking one. Both
+    measures are counted side by side, first per person (a map-side combined
+    shuffle that splits a large site over many tasks) and then per site.
     """
     rows = distinct_facts(facts, ["site", "person_id",
                                   F.col("visit_occurrence_id").isNull().alias("no_visit"),
@@ -30,22 +29,28 @@ def missing_visit_from_facts(facts: DataFrame, excluded_type: str = "EHR problem
 
 def missing_visit_from_profile(profile: DataFrame, domain: str = "condition_occurrence") -> DataFrame:
     """The missing-visit check from counted distinct facts (``n`` each, flags ``no_visit``, ``kept``)."""
-    measures = F.when(F.col("kept"), F.array(F.lit("all conditions"),
-                                             F.lit("conditions excluding problem list"))) \
-        .otherwise(F.array(F.lit("all conditions")))
-    tagged = profile.select("site", "person_id", "no_visit", "n", F.explode(measures).alias("measure"))
-    per_person = tagged.groupBy("site", "measure", "person_id").agg(
-        F.sum("n").alias("n"),
-        F.coalesce(F.sum(F.when(F.col("no_visit"), F.col("n"))), F.lit(0)).alias("n_missing"))
-    per_site = per_person.groupBy("site", "measure").agg(
-        F.sum("n").cast("bigint").alias("total_ct"),
-        F.count("person_id").alias("total_id"),
-        F.sum(F.col("n") - F.col("n_missing")).cast("bigint").alias("total_visits"),
-        F.sum("n_missing").cast("bigint").alias("missing_visits_total"),
-        F.count(F.when(F.col("n_missing") > 0, F.col("person_id"))).alias("missing_visits_distinct"))
-    per_site = per_site.withColumn(
-        "domain", F.when(F.col("measure") == "conditions excluding problem list", F.lit(domain)))
-    return missing_visit_pp(per_site)
+    measures = [("all conditions", None, F.lit(True)),
+                ("conditions excluding problem list", domain, F.col("kept"))]
+
+    def counted(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
+
+    per_person = profile.groupBy("site", "person_id").agg(*[
+        count for k, (_, _, rows) in enumerate(measures)
+        for count in (counted(rows).alias(f"n{k}"), counted(rows & F.col("no_visit")).alias(f"missing{k}"))])
+
+    def persons(having: Column) -> Column:
+        return F.count(F.when(having, F.col("person_id")))
+
+    per_site = per_person.groupBy("site").agg(F.array(*[
+        F.struct(F.lit(measure).alias("measure"), F.lit(of).cast("string").alias("domain"),
+                 F.sum(f"n{k}").cast("bigint").alias("total_ct"),
+                 persons(F.col(f"n{k}") > 0).alias("total_id"),
+                 F.sum(F.col(f"n{k}") - F.col(f"missing{k}")).cast("bigint").alias("total_visits"),
+                 F.sum(f"missing{k}").cast("bigint").alias("missing_visits_total"),
+                 persons(F.col(f"missing{k}") > 0).alias("missing_visits_distinct"))
+        for k, (measure, of, _) in enumerate(measures)]).alias("measures"))
+    return missing_visit_pp(per_site.select("site", F.inline("measures")))
 
 
 def missing_visit_pp(mf: DataFrame) -> DataFrame:

@@ -56,8 +56,10 @@ def dates_to_ages(spark: SparkSession, folder: str) -> DataFrame:
 
 def scrub_person_info(spark: SparkSession, folder: str) -> DataFrame:
     """De-identified condition facts: ages instead of dates, crosswalk ids."""
-    aged = dates_to_ages(spark, folder)
-    return cohort.replace_id(aged, "person_id", person_crosswalk(spark, folder), "person_seq")
+    t = _t(spark, folder)
+    facts = t.table("condition_facts", [FACT_ID, "person_id", "site", "condition_concept_id",
+                                        "visit_occurrence_id", "condition_start_date", "condition_end_date"])
+    return cohort.scrub(facts, t["person"])
 
 
 def add_site(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +71,15 @@ def add_site(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookback_facts(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
-    """Facts within the lookback window before each person's latest fact date."""
+    """Facts within the lookback window before each person's latest fact date.
+
+    The dates are written first: joining a stored table, Spark can split a
+    person who has very many facts.
+    """
     facts = _t(spark, folder).table("condition_facts", [FACT_ID, "person_id", "condition_start_date"])
-    index = cohort.latest_date_index(facts, "condition_start_date")
+    store = store_for(spark, folder)
+    store.replace("latest_fact_dates", cohort.latest_date_index(facts, "condition_start_date"))
+    index = store.read("latest_fact_dates")
     out = cohort.lookback_facts(facts, index, cfg.lookback_days, "condition_start_date")
     return out.select(FACT_ID, "person_id", "condition_start_date", "index_date")
 
@@ -119,13 +127,11 @@ def demographic_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 def condition_facts_dedup_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid condition facts; bad rows go to a quarantine table with a reason.
 
-    Both tables are written to the result store at the same time (an empty
-    quarantine is still committed, so it never shows an older run's rows);
-    the good rows are read back from their committed version.
+    All checked rows are written once, parted by reason, so the facts are
+    shuffled once for both; the few bad ones are then copied to the quarantine.
     """
-    t = _t(spark, folder)
-    good, bad = cohort.validate_facts(t["condition_facts"], t["person"])
-    store = store_for(spark, folder)
-    store.write_many({"condition_facts_quarantine": bad, "condition_facts_valid": good}, append=False,
-                     skip_empty=False)
-    return store.read("condition_facts_valid")
+    t, store = _t(spark, folder), store_for(spark, folder)
+    store.replace("condition_facts_checked", cohort.checked_facts(t["condition_facts"], t["person"]), by=["reason"])
+    checked = store.read("condition_facts_checked")
+    store.replace("condition_facts_quarantine", checked.filter("reason IS NOT NULL"))
+    return checked.filter("reason IS NULL").drop("reason")

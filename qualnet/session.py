@@ -54,14 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, naming one only when it is unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; it is used as
-    is. Only when nothing is set (a local run) is a folder under the
-    warehouse chosen.
+    is. Only when nothing is set is a folder under the warehouse chosen, in a
+    local run; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     target = configured or (warehouse_dir(spark) + "/_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()

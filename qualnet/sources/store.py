@@ -77,15 +77,15 @@ class TableStore:
         self._fs.create(self._Path(path, COMMIT_MARKER), False).close()
         return path
 
-    def replace(self, name: str, df: DataFrame, skip_empty: bool = False) -> str | None:
-        """Commit ``df`` as the new content of ``name``; returns the version path.
+    def replace(self, name: str, df: DataFrame, skip_empty: bool = False, by: Sequence[str] = ()) -> str | None:
+        """Commit ``df`` as the new content of ``name``, parted by ``by``; returns the version path.
 
         With ``skip_empty`` an empty result commits nothing (None is
         returned) and the table keeps its previous version. Emptiness is
         read from the written files, so ``df`` is computed only once.
         """
         path = self._new_version(name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*by).parquet(path)
         if skip_empty and self.spark.read.parquet(path).isEmpty():
             self._fs.delete(self._Path(path), True)
             return None

@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from qualnet.session import DEFAULT_CONF
 from qualnet.sources.store import TableStore
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 FACT_SCHEMA = T.StructType([
     T.StructField("condition_occurrence_id", T.LongType()),
     T.StructField("person_id", T.LongType()),
@@ -76,7 +79,9 @@ def start_monthly_counts(spark: SparkSession, source_dir: str, checkpoint_dir: s
     of ``table`` in ``store`` through ``foreachBatch``; readers see the
     newest committed batch. The query's progress and state are in
     ``checkpoint_dir``, which must be a shared, durable folder on a cluster.
+    The state grows with the facts, so the session's streams keep it on disk.
     """
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
     reader = spark.readStream.schema(FACT_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -148,14 +148,15 @@ def test_lookback_bounds_are_inclusive(spark):
     assert got == [1, 2]          # 0 and 365 days before; 366 days before and after the index are out
 
 
-def test_validate_facts_reasons_and_nulls(spark):
+def test_checked_facts_reasons_and_nulls(spark):
     facts = spark.createDataFrame(
         [(1, 1, D(2020, 1, 5), D(2020, 1, 1)), (2, 9, D(2020, 1, 1), None), (3, 1, D(1999, 1, 1), None),
          (4, 1, D(2020, 1, 1), None), (4, 1, D(2020, 1, 1), None), (2, 9, D(2020, 1, 1), None),
          (2, 9, D(2020, 1, 1), None), (5, None, D(2020, 1, 1), None)],
         "condition_occurrence_id long, person_id long, condition_start_date date, condition_end_date date")
     person = spark.createDataFrame([(1, dt.datetime(2000, 1, 1, 23, 0))], "person_id long, birth_datetime timestamp")
-    good, bad = cohort.validate_facts(facts, person)
+    checked = cohort.checked_facts(facts, person)
+    good, bad = checked.filter("reason IS NULL"), checked.filter("reason IS NOT NULL")
     assert sorted(r.condition_occurrence_id for r in good.collect()) == [4, 5]
     assert sorted((r.condition_occurrence_id, r.reason) for r in bad.collect()) == [
         (1, "end before start"), (2, "unknown person"), (3, "start before birth")]
