@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qualnet.llm.groups import join_index
 from qualnet.session import ensure_checkpoint_dir
 
 
 def _to_smallest(arcs: DataFrame) -> DataFrame:
     """Each node's smallest neighbour (or itself), joined back to its arcs."""
     least = arcs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return arcs.join(least, "u")
+    return join_index(arcs, least, ["u"])
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:

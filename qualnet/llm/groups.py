@@ -10,6 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_index(rows: DataFrame, index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows with a table aggregated by ``keys`` so that Spark can split a key that holds many rows.
+
+    An aggregate directly under a join keeps its partitioning, and Spark then
+    leaves all rows of a key in one task. The hash as a further key makes both
+    sides plain shuffles, which adaptive execution splits.
+    """
+    named = F.xxhash64(*keys).alias("_named")
+    return rows.select("*", named).join(index.select("*", named), [*keys, "_named"]).drop("_named")
+
+
 def tiles(rows: DataFrame, blocks: str, key: str) -> DataFrame:
     """Copy each row into the tiles of its group, so that every pair of rows meets in some tile.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualnet.llm.graph import connected_components
-from qualnet.llm.groups import linked_rows, tiles, together, whole_groups
+from qualnet.llm.groups import join_index, linked_rows, tiles, together, whole_groups
 from qualnet.llm.words import U64, find_words, mix, pieces, shingle_hashes
 from qualnet.session import ensure_checkpoint_dir
 
@@ -126,7 +126,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
                        F.col("v.value").alias("value")))
     shared = (entries.groupBy("part", "value").agg(F.count("*").alias("n")).filter("n > 1")
               .select("part", "value", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
-    met = tiles(entries.join(shared, ["part", "value"]), "blocks", "id").join(texts.select("id", "chunks"), "id")
+    met = (tiles(join_index(entries, shared, ["part", "value"]), "blocks", "id")
+           .join(texts.select("id", "chunks"), "id"))
     near = (together(met, ["part", "value", "tile_a", "tile_b"])
             .mapInArrow(_close_signatures, "a long, b long"))
     return connected_components(near, "a", "b")
@@ -156,7 +157,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .select(F.col("node").alias("id"), F.col("component").alias("cluster"))
                 .join(texts.select("id", "size"), "id"))
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    members = tiles(clusters.join(blocks, "cluster"), "blocks", "id").select("cluster", "tile_a", "tile_b", "id")
+    members = (tiles(join_index(clusters, blocks, ["cluster"]), "blocks", "id")
+               .select("cluster", "tile_a", "tile_b", "id"))
     confirmed = (together(members.join(docs.withColumnRenamed("doc_id", "id"), "id"), ["cluster", "tile_a", "tile_b"])
                  .mapInArrow(_similar_sets, "a long, b long"))
     found = connected_components(confirmed, "a", "b").select(F.col("node").alias("id"), "component")
