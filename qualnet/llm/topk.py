@@ -23,10 +23,10 @@ QUERY_ROWS = 1024
 FAN_IN = 64
 
 
-def _packed(vectors: DataFrame, name: str, rows: int) -> DataFrame:
-    """Vectors packed into blocks of about ``rows``: (width, name, ids, values)."""
+def _packed(vectors: DataFrame, key: str, name: str, rows: int) -> DataFrame:
+    """Vectors dealt by a key without many repeats into blocks of about ``rows``: (width, name, ids, values)."""
     n = vectors.count()
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-n // rows)))).cast("int")
+    block = F.pmod(F.xxhash64(key), F.lit(max(1, -(-n // rows)))).cast("int")
     return (vectors.groupBy(F.size("vector").alias("width"), block.alias(name))
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
             .select("width", name, F.col("rows.vec_id").alias(f"{name}_ids"),
@@ -76,7 +76,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ignored. Rows for which ``is_query`` holds are queries, all rows but the
     query's own id are candidates. Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id. Queries with fewer than k candidates
-    get all of them.
+    get all of them; of several vectors with a query's id the smallest asks.
 
     Only vectors of the same length are compared. NULL vectors, vectors with
     NULL parts and rows without an id take no part. Repeated rows are repeated
@@ -85,9 +85,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ensure_checkpoint_dir(vectors.sparkSession)
     asked = F.coalesce(is_query, F.lit(False)).alias("asked")
     vectors = (vectors.select("vec_id", F.col("vector").cast("array<long>").alias("vector"), asked)
-               .filter("vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)").checkpoint())
-    shards = _packed(vectors, "shard", SHARD_ROWS).checkpoint()
-    blocks = _packed(vectors.filter("asked").dropDuplicates(["vec_id"]), "block", QUERY_ROWS)
+               .filter("vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
+               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    shards = _packed(vectors, "row", "shard", SHARD_ROWS).checkpoint()
+    queries = vectors.filter("asked").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    blocks = _packed(queries, "vec_id", "block", QUERY_ROWS)
     n_shards = (shards.agg(F.max("shard")).first()[0] or 0) + 1
     # Each packed block is sent to every shard.
     sent = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
