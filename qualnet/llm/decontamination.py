@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from qualnet.session import ensure_checkpoint_dir
 
 WINDOW = 10
-#: Distinct windows up to which the hash set is broadcast (about 0.2 KB each); a larger one is joined by shuffling.
+#: Distinct windows, counted once for each item that has them, up to which the hash set is broadcast (about 0.2 KB
+#: each); a larger one is joined by shuffling.
 MAX_BROADCAST_WINDOWS = 200_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -48,7 +49,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every occurrence of a test window: doc_id, at (word position from 0), length, items."""
     ensure_checkpoint_dir(docs.sparkSession)
     windows = _windows(benchmark).checkpoint()
-    lengths = {row.length: row.n for row in windows.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    lengths = {row.length: row.n for row in windows.groupBy("length").agg(F.sum(F.size("items")).alias("n")).collect()}
     words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised_words("text").alias("words"))
     # The outer form keeps Spark from splitting the texts twice, for a filter on empty ones.
     places = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "_word"))
