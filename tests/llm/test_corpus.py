@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from qualnet.llm import chat, decontamination, language, language_model, mixing, near_duplicates, pages, quality, topk
 from qualnet.llm import repeated_passages as passages
 from qualnet.llm.graph import connected_components
@@ -180,3 +181,37 @@ def test_empty_tables_give_empty_results(spark, docs):
         assert result.count() == 0
     assert decontamination.without_contaminated(docs, tests).count() == docs.count()
     assert quality.without_low_quality(docs, labels, F.lit(True)).columns == docs.columns
+
+
+def test_passages_are_cut_from_the_text_that_has_them(spark):
+    """One id with several texts: each is cut in its own place, the others stay."""
+    passage = ["é" + w for w in prose(20, 80)]
+    before, after = prose(21, 90), prose(22, 120)
+    texts = [(1, " ".join(passage)), (2, " ".join(before + passage)), (2, " ".join(passage + after)), (2, None), (2, "ü" * 900)]
+    got = [r.text for r in passages.without_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted([texts[0][1], " ".join(before), " ".join(after), None, "ü" * 900], key=str)
+
+
+def test_top_k_with_one_id_on_most_rows(spark):
+    rows = [(7, [i, 1]) for i in range(200)] + [(i, [1, i]) for i in range(50, 60)]
+    got = topk.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id").isin(7, 50), 3)
+    assert [tuple(r) for r in got.orderBy("query_id", "rank").collect()] == [
+        (7, 1, 59, 59), (7, 2, 58, 58), (7, 3, 57, 57), (50, 1, 59, 2951), (50, 2, 58, 2901), (50, 3, 57, 2851)]
+
+
+def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
+    """Copies, a benchmark passage and a repeated passage go; odd rows pass through every stage."""
+    leak = " ".join(prose(30, 40))
+    more = [(50, f"{' '.join(prose(31, 90))} {leak}", None, None, None, None, None), (None, None, None, None, None, None, None)]
+    docs.unionAll(spark.createDataFrame(more, docs.schema)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak), (None, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept, seen = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, kept, str(tmp_path)).checkpoint()
+        seen[name] = {r.doc_id for r in kept.select("doc_id").collect()}
+        assert name == "mixing" or kept.columns == docs.columns
+    assert seen["quality"] == {*range(1, 14), 50, None}
+    assert seen["near_duplicates"] == seen["repeated_passages"] == seen["quality"] - {2, 3, 8}
+    assert seen["decontamination"] == seen["near_duplicates"] - {50} and seen["mixing"] <= seen["decontamination"]
+    assert corpus_pipeline.run(spark, str(tmp_path)).columns == [*docs.columns, "copies"]
