@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ import corpus_pipeline
 from qualnet.llm import chat, decontamination, language, language_model, mixing, near_duplicates, pages, quality, topk
 from qualnet.llm import repeated_passages as passages
 from qualnet.llm.graph import connected_components
+from qualnet.llm.words import find_words, shingle_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, score string, size string, u string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -68,6 +70,19 @@ def test_repeated_passage_is_cut_once(docs):
     assert left[4] is None and left[5] == "" and left[7] == "One two" and 11 in left
 
 
+def test_passages_are_found_wherever_they_stand_in_the_source():
+    one, two, pad = prose(40, 50), prose(41, 50), [f"p{i}" for i in range(400)]
+
+    def runs(own, theirs):
+        return passages._shared_runs(*(shingle_hashes(find_words(pa.array([" ".join(x)])), 5)[0] for x in (own, theirs)))
+
+    assert runs(pad[:20] + one + two, one + pad[100:400] + two) == [(20, 70), (70, 120)]
+    assert runs(pad[:20] + one + pad[20:23] + two[:5], one + pad[100:400] + two[:5]) == [(20, 70)]
+    assert runs(one, one[10:30] + pad[:100] + one) == [(0, 50)]
+    assert runs(one, []) == []
+    assert runs(["x"] * 9000, ["x"] * 8000) == [(0, 9000)]
+
+
 def test_contamination_by_hand(spark, docs):
     tests = [(1, " ".join(prose(2, 70)[5:20])), (2, "two"), (3, None), (4, "..."), (10, "TWO!")]
     got = {r.doc_id: r for r in decontamination.contamination(
