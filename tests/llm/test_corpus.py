@@ -83,6 +83,17 @@ def test_passages_are_found_wherever_they_stand_in_the_source():
     assert runs(["x"] * 9000, ["x"] * 8000) == [(0, 9000)]
 
 
+def test_short_quotes_do_not_hide_a_passage(spark):
+    """Shorter texts that quote 45 of 51 shared words leave the whole passage to be found in the longer ones."""
+    texts = []
+    for k in range(0, 200, 5):
+        passage = [f"w{k}x{i}" for i in range(51)]
+        texts += [(k, " ".join(passage[3:48])), (k + 1, " ".join(prose(k + 1000, 60) + passage)),
+                  (k + 2, " ".join(passage + prose(k + 2000, 90)))]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.source_id, r.first_word, r.n_words) for r in found) == [(k + 2, k + 1, 0, 51) for k in range(0, 200, 5)]
+
+
 def test_contamination_by_hand(spark, docs):
     tests = [(1, " ".join(prose(2, 70)[5:20])), (2, "two"), (3, None), (4, "..."), (10, "TWO!")]
     got = {r.doc_id: r for r in decontamination.contamination(
