@@ -23,11 +23,8 @@ from pyspark.sql import functions as F
 from qualnet.llm.words import pieces
 from qualnet.session import ensure_checkpoint_dir
 
-#: A template subtree is on so many different pages of its host, and on this share of them.
+#: A template subtree is on so many different pages of its host, however large that is.
 MIN_PAGES = 5
-MIN_SHARE = 0.1
-#: Parts into which each host's pages are dealt, so that a large site does not land in one task.
-HOST_PARTS = 64
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
                   r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>", re.S)
@@ -144,15 +141,11 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
-        hosts, pages, names = [], [], []
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            found = {_name(html[start:end]) for tag, _, start, end, _ in parse(html).elements[1:] if _may_repeat(tag)}
-            page = _name(html)
-            found.add(0)  # stands for the page itself
-            hosts += [host] * len(found)
-            pages += [page] * len(found)
-            names += found
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(names, pa.int64())],
+        names = [list({_name(html[start:end]) for tag, _, start, end, _ in parse(html).elements[1:] if _may_repeat(tag)})
+                 for html in batch.column("html").to_pylist()]
+        row = pa.array([row for row, found in enumerate(names) for _ in found], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("host").take(row), batch.column("page").take(row),
+                                          pa.array([name for found in names for name in found], pa.int64())],
                                          ["host", "page", "subtree"])
 
 
@@ -177,16 +170,15 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(pages.sparkSession)
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
-    pages = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    counts = (pages.select("host", "html").mapInArrow(_subtrees, "host string, page long, subtree long")
-              .distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).checkpoint())
-    sizes = counts.filter("subtree = 0").select("host", F.greatest(F.lit(MIN_PAGES), F.col("n") * MIN_SHARE).alias("least"))
-    # At most the subtrees of a page divided by MIN_SHARE recur so often: the list of a host is short.
-    templates = (counts.filter((F.col("subtree") != 0) & (F.col("n") >= MIN_PAGES)).join(sizes, "host").filter("n >= least")
-                 .groupBy("host").agg(F.collect_list("subtree").alias("template")).checkpoint())
-    # Pages of a host are dealt over several tasks; its short list goes to each.
-    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
-    return (pages.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template")
+    pages = (pages.select("page_id", "url", F.xxhash64(host).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+             .withColumn("page", F.xxhash64("html")))
+    # Read twice rather than stored: the subtrees take as much room as the texts.
+    subtrees = pages.select("host", "page", "html").mapInArrow(_subtrees, "host long, page long, subtree long")
+    repeated = (subtrees.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_PAGES)
+                .select("host", "subtree").checkpoint())
+    # Each page gets only the template subtrees that it has itself.
+    templates = (subtrees.join(repeated, ["host", "subtree"]).groupBy("host", "page")
+                 .agg(F.collect_set("subtree").alias("template")).checkpoint())
+    return (pages.join(templates, ["host", "page"], "left").select("page_id", "url", "html", "template")
             .mapInArrow(_texts, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

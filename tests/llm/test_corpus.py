@@ -163,6 +163,12 @@ def test_site_template_is_removed(spark):
     assert got == {**{i: f"Text number {i}" for i in range(8)}, 9: ""}
 
 
+def test_templates_of_a_section_of_a_large_site_are_removed(spark):
+    rows = [(i, f"//h/{i}", f"<body>{'<div>Section menu</div>' if i < 6 else ''}<p>Text number {i}</p>") for i in range(90)]
+    got = pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Text number {i}" for i in range(90)}
+
+
 def test_languages_and_quality_are_learned(spark):
     rows = [(i, " ".join(prose(i, 30, "ab" if i % 2 else "xy")) + (" | |" * 20 if i % 5 == 0 else ""), "ab" if i % 2 else "xy")
             for i in range(300)] + [(900, None, "ab"), (901, "12 !", None)]
