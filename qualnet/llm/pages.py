@@ -107,26 +107,33 @@ def _name(source: str) -> int:
     return int.from_bytes(hashlib.blake2b(source.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def _may_repeat(tag: str) -> bool:
-    """Whether an element can be a template: not a text block, nor what holds the whole page."""
-    return tag in _BLOCKS and tag not in _TEXT_BLOCKS and tag not in ("html", "body", "head", "article", "main")
+def _homes(elements: list[list]) -> list[str]:
+    """Whether each element is in an article or main part, or neither."""
+    inside = [""]
+    for tag, parent, _, _, marks in elements[1:]:
+        home = inside[parent] or (tag if tag in ("article", "main") else "main" if "main" in marks else "")
+        inside.append("article" if tag == "article" else home)
+    return inside
+
+
+def _may_repeat(tag: str, home: str) -> bool:
+    """Whether an element can be a template: not an article's text block, nor what holds the whole page."""
+    return tag in _BLOCKS and not (home and tag in _TEXT_BLOCKS) and tag not in ("html", "body", "head", "article", "main")
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one a line, without the given template subtrees."""
     elements, texts = parse(html)
-    dropped, inside = [False], [""]
-    for tag, parent, start, end, marks in elements[1:]:
-        home = inside[parent] or (tag if tag in ("article", "main") else "main" if "main" in marks else "")
+    dropped, inside = [False], _homes(elements)
+    for (tag, parent, start, end, marks), home in zip(elements[1:], inside[1:]):
         own = (tag in _NEVER_MAIN or not _MARKS.isdisjoint(marks) and tag not in ("html", "body")
-               or bool(template) and _may_repeat(tag) and _name(html[start:end]) in template)
+               or bool(template) and _may_repeat(tag, home) and _name(html[start:end]) in template)
         # An article's own header holds its headline; only that is text.
         if tag == "header":
             own = not inside[parent] or own
         elif elements[parent][0] == "header" and tag not in ("h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "div"):
             own = True
         dropped.append(dropped[parent] or own)
-        inside.append("article" if tag == "article" else home)
     kept = [(element, block, text) for element, block, text in texts if not dropped[element]]
     for home in ("article", "main"):
         if any(inside[element] == home for element, _, _ in kept):
@@ -141,8 +148,11 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
-        names = [list({_name(html[start:end]) for tag, _, start, end, _ in parse(html).elements[1:] if _may_repeat(tag)})
-                 for html in batch.column("html").to_pylist()]
+        names = []
+        for html in batch.column("html").to_pylist():
+            elements = parse(html).elements
+            names.append(list({_name(html[start:end]) for (tag, _, start, end, _), home in zip(elements[1:], _homes(elements)[1:])
+                               if _may_repeat(tag, home)}))
         row = pa.array([row for row, found in enumerate(names) for _ in found], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column("host").take(row), batch.column("page").take(row),
                                           pa.array([name for found in names for name in found], pa.int64())],

@@ -169,6 +169,14 @@ def test_templates_of_a_section_of_a_large_site_are_removed(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Text number {i}" for i in range(90)}
 
 
+def test_repeated_text_blocks_outside_an_article_are_removed(spark):
+    rows = [(i, f"//h/{i}", f"<p>All rights reserved<table><tr><td>Links</td><td>Text number {i}</td></table>") for i in range(8)]
+    rows += [(i, f"//g/{i}", f"<article><p>Our motto<p>Text number {i}</article>") for i in range(8, 16)]
+    got = {r.page_id: r.text for r in pages.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text number {i}" if i < 8 else f"Our motto\nText number {i}" for i in range(16)}
+
+
 def test_languages_and_quality_are_learned(spark):
     rows = [(i, " ".join(prose(i, 30, "ab" if i % 2 else "xy")) + (" | |" * 20 if i % 5 == 0 else ""), "ab" if i % 2 else "xy")
             for i in range(300)] + [(900, None, "ab"), (901, "12 !", None)]
