@@ -32,11 +32,15 @@ _letter[97:123] = _letter[65:91] = np.arange(97, 123)
 _letter[128:] = np.arange(128, 256)
 
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
-    """A bucket for the trigram that ends at each byte."""
+def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bucket for the trigram that ends at each byte; before each text are blanks."""
     code = np.zeros(len(data) + 2, np.uint32)
     code[2:] = _letter[data]
-    return (((code[2:] * np.uint32(0x9E3779B1)) ^ (code[1:-1] * np.uint32(0x85EBCA77)) ^ (code[:-2] * np.uint32(0xC2B2AE3D)))
+    before, second = code[1:-1].copy(), code[:-2].copy()
+    starts = offsets[:-1][np.diff(offsets) > 0]
+    before[starts] = second[starts] = 0
+    second[np.minimum(starts + 1, len(data) - 1)] = 0
+    return (((code[2:] * np.uint32(0x9E3779B1)) ^ (before * np.uint32(0x85EBCA77)) ^ (second * np.uint32(0xC2B2AE3D)))
             * np.uint32(0x27D4EB2F)) >> np.uint32(16)
 
 
@@ -44,7 +48,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[str, np.ndarray] = {}
     for batch in pieces(batches):
         data, offsets = raw_bytes(batch.column("text"))
-        buckets = _trigrams(data)
+        buckets = _trigrams(data, offsets)
         languages = batch.column("lang").to_numpy(zero_copy_only=False)
         for language in set(languages):
             own = np.repeat(languages == language, np.diff(offsets))
@@ -136,8 +140,11 @@ def identify(docs: DataFrame, training: Column) -> DataFrame:
                 first = np.concatenate([[0], np.cumsum(count)])
                 phrase = np.arange(first[-1]) - np.repeat(first[:-1], count)
                 at = words.begin[np.repeat(words.first[:-1][text], count) + phrase * PHRASE_WORDS]
-                buckets = _trigrams(words.data)
-                # A phrase reaches to the next one's start; what unreadable texts between them add is blank.
+                # A phrase reaches to the next one's start, or to the end of its text: bytes outside are left out.
+                begin = words.offsets[1:].copy()
+                begin[text] = words.begin[words.first[:-1][text]]
+                inside = np.arange(len(words.data)) >= np.repeat(begin, np.diff(words.offsets))
+                buckets, at = _trigrams(words.data, words.offsets)[inside], (np.cumsum(inside) - 1)[at]
                 fit = np.stack([np.add.reduceat(own[buckets], at) for own in table], 1)
                 share, sure = mixture(fit, first)
                 lead = share.argmax(1)

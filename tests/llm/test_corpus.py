@@ -189,6 +189,19 @@ def test_languages_and_quality_are_learned(spark):
     assert all(scores[i].predicted == (i % 5 != 0) for i in range(200, 300)) and len(scores) == 302
 
 
+def test_numbers_between_texts_leave_their_language_alone(spark):
+    """A text of digits is no part of the one before it, even if one language has many more blanks."""
+    rows = [(i, " ".join(prose(i, 30, "ab")) + " 12 345" * 90, "ab") if i % 2 else (i, " ".join(prose(i, 30, "ab")), "xy")
+            for i in range(200)]
+    short = [(300, rows[2][1][:60], None), (301, "0123456789 " * 900, None)]
+
+    def found(texts):
+        frame = spark.createDataFrame(rows + texts, "doc_id long, text string, lang string").coalesce(1)
+        return language.identify(frame, F.col("doc_id") < 200).filter("doc_id = 300").first()
+
+    assert found(short) == found(short[:1])
+
+
 def test_language_model_is_normalised():
     table = language_model.fit(np.random.default_rng(1).poisson(0.01, ((language_model.CONTEXTS + 1) ** 2, language_model.CLASSES)))
     assert np.allclose(np.exp(table).sum(1), 1)
