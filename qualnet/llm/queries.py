@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualnet.llm import (decontamination, language, language_model, mixing, near_duplicates, pages, quality,
+from qualnet.llm import (bpe, decontamination, language, language_model, mixing, near_duplicates, pages, quality,
                          repeated_passages, topk)
 
 #: Every so many-th document, by a checksum of its id, is held out from learning; the remainder says which.
 LANGUAGE_FOLDS, QUALITY_FOLDS, MODEL_FOLDS = (4, 2), (5, 0), (10, 0)
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+#: Tokenizer files, in the folder that the environment variable TOKENIZER_DIR names.
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def held_out(folds: tuple[int, int]) -> Column:
@@ -72,3 +76,8 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     found = language_model.score_documents(_table(spark, folder, "documents"), ~held_out(MODEL_FOLDS))
     return found.select("doc_id", held_out(MODEL_FOLDS).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document encoded by a byte-pair tokenizer, and decoded again."""
+    return bpe.token_digests(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/{WORD_TOKENIZER}")
