@@ -95,8 +95,8 @@ class Bpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Find the tokens of new words."""
-        spaced = [chunk for chunk in chunks if chunk[0] == " " and len(chunk) > 1]
-        single = [chunk for chunk in chunks if chunk[0] != " " or len(chunk) == 1]
+        spaced = [chunk for chunk in chunks if chunk[0] == " " and not chunk[-1].isspace()]
+        single = [chunk for chunk in chunks if chunk[0] != " " or chunk[-1].isspace()]
         words: list[str] = []
         counts = []
         for chunk in single:

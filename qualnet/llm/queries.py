@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualnet.llm import (bpe, decontamination, language, language_model, mixing, near_duplicates, pages, quality,
-                         repeated_passages, topk)
+                         repeated_passages, token_alignment, topk)
 
 #: Every so many-th document, by a checksum of its id, is held out from learning; the remainder says which.
 LANGUAGE_FOLDS, QUALITY_FOLDS, MODEL_FOLDS = (4, 2), (5, 0), (10, 0)
@@ -16,6 +16,7 @@ QUERY_EVERY = 50
 NEIGHBOURS = 5
 #: Tokenizer files, in the folder that the environment variable TOKENIZER_DIR names.
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def held_out(folds: tuple[int, int]) -> Column:
@@ -81,3 +82,10 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded by a byte-pair tokenizer, and decoded again."""
     return bpe.token_digests(_table(spark, folder, "documents"), f"{os.environ['TOKENIZER_DIR']}/{WORD_TOKENIZER}")
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment_digests(_table(spark, folder, "documents"), f"{tokenizers}/{BYTE_TOKENIZER}",
+                                             f"{tokenizers}/{PIECE_TOKENIZER}")
