@@ -22,6 +22,8 @@ class CycleConfig:
         Check applications whose violations are expected (regex and list).
     denom_mult
         Multiplier of the monthly persons ratio (persons per 10,000).
+    least_concordance
+        Share of persons on problem lists who should have an encounter diagnosis too.
     outlier_p, outlier_tail
         Tail probability and side of the outlier cut-offs.
     """
@@ -38,6 +40,7 @@ class CycleConfig:
     outlier_p: float = 0.9
     outlier_tail: str = "both"
     lookback_days: int = 365
+    least_concordance: float = 0.75
     extra: dict = field(default_factory=dict)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 from collections.abc import Mapping
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from qualnet.functions.sequence import dense_sequence
 
 MASK_COLUMNS = ("sitenum", "site_anon")
+#: Stable masks number up to two to this power of sites.
+SITE_BITS = 20
 #: Labels of rows over the whole network.
 PSEUDO_SITES = ("total", "all", "allsite_median", "allsite_mean")
 
@@ -30,6 +33,28 @@ def site_mask(sites: DataFrame, seed: int | None = None, label: str = "site ") -
                            F.concat(F.lit(label), F.col("sitenum").cast("string")).alias("site_anon"))
 
 
+def stable_site_mask(first_seen: DataFrame, secret: str, label: str = "site ") -> DataFrame:
+    """Labels that a site keeps from cycle to cycle, whichever sites join later.
+
+    ``first_seen`` has one row per site with the first ``version`` that has it.
+    Sites are counted in the order of that version, and within it of a hash
+    that only the secret's owner can compute, so later sites never move earlier ones.
+    The count then goes through a permutation of the numbers up to 2**20 that the
+    secret chooses: no two sites can meet, and a number tells nothing about when a site joined.
+    """
+    def part(name: str) -> int:
+        return int.from_bytes(hashlib.sha256(f"{name}:{secret}".encode()).digest()[:4], "big")
+
+    size = 1 << SITE_BITS
+    keyed = first_seen.select("site", "version", F.sha2(F.concat(F.lit(f"{secret}\n"), "site"), 256).alias("_key"))
+    place = F.when(F.col("_place") > size, F.raise_error(F.lit(f"more than {size} sites"))).otherwise(F.col("_place"))
+    # Odd factors, sums and a shifted exclusive or each have an inverse modulo a power of two.
+    moved = (place * (part("factor") % size | 1) + part("sum") % size) % size
+    mixed = moved.bitwiseXOR(F.shiftright(moved, SITE_BITS // 2)) * (part("second") % size | 1) % size + 1
+    numbered = dense_sequence(keyed, ["version", "_key", "site"], "_place").withColumn("sitenum", mixed.cast("long"))
+    return numbered.select("site", "sitenum", F.concat(F.lit(label), F.col("sitenum").cast("string")).alias("site_anon"))
+
+
 def attach_mask(table: DataFrame, mask: DataFrame, keep_labels: tuple[str, ...] = ("total",)) -> DataFrame:
     """Add ``sitenum`` and ``site_anon``; earlier masks are replaced.
 

@@ -131,7 +131,9 @@ def condition_facts_dedup_validate(spark: SparkSession, folder: str) -> DataFram
     shuffled once for both; the few bad ones are then copied to the quarantine.
     """
     t, store = _t(spark, folder), store_for(spark, folder)
-    store.replace("condition_facts_checked", cohort.checked_facts(t["condition_facts"], t["person"]), by=["reason"])
-    checked = store.read("condition_facts_checked")
+    rows = cohort.checked_facts(t["condition_facts"], t["person"])
+    path = store.replace("condition_facts_checked", rows, by=["reason"])
+    # With its schema, since a parted table without rows has no file that could tell it.
+    checked = spark.read.schema(rows.schema).parquet(path)
     store.replace("condition_facts_quarantine", checked.filter("reason IS NOT NULL"))
     return checked.filter("reason IS NULL").drop("reason")

@@ -1,9 +1,10 @@
-with vocabularies as (
-  select distinct codeset, regexp_extract(description, '\[(\w+)\]\s*$', 1) as vocabulary_id from source_codes),
-listed as (
-  select distinct s.codeset, c.concept_id, c.relationships from source_codes s join vocabularies v using (codeset)
-  join concept c on c.concept_code = s.code and c.vocabulary_id = v.vocabulary_id where c.invalid_reason is null),
-links as (select codeset, unnest(relationships) as link from listed),
+with named as (
+  select codeset, regexp_extract(description, '\((\w+)\)\s*$', 1) as vocabulary_id from source_codes),
+allowed as (
+  select codeset, vocabulary_id from named where vocabulary_id <> '' union select codeset, 'ICD10' from named where vocabulary_id = 'ICD10CM'),
+links as (
+  select s.codeset, unnest(c.relationships) as link from source_codes s join allowed a using (codeset)
+  join concept c on c.concept_code = s.code and c.vocabulary_id = a.vocabulary_id where c.invalid_reason is null),
 targets as (
   select distinct l.codeset, c.vocabulary_id, c.concept_code from links l join concept c
   on c.vocabulary_id = l.link.vocabulary_id and c.concept_code = l.link.concept_code

@@ -103,22 +103,6 @@ def expected_concepts_from_facts(spark: SparkSession, folder: str, cfg: CycleCon
                        ratio("persons_with_concept", "persons").alias("prop_with_concept"))
 
 
-def diagnosis_source_counts(facts: DataFrame, person: DataFrame, version: str) -> DataFrame:
-    """Persons per site on problem lists (cohort_1), in encounter diagnoses (cohort_2) and in both (combined)."""
-    kind = F.lower("condition_type")
-    flags = facts.groupBy("person_id").agg(F.max(kind == "ehr problem list").alias("listed"),
-                                           F.max(kind == "ehr encounter diagnosis").alias("diagnosed"))
-    cohorts = {"cohort_1": F.col("listed"), "cohort_2": F.col("diagnosed"),
-               "combined": F.col("listed") & F.col("diagnosed")}
-    counts = person.select("person_id", "site").join(flags, "person_id", "left").groupBy("site").agg(
-        *[F.count_if(having).alias(name) for name, having in cohorts.items()])
-    return counts.select("site", F.lit("dcon").alias("check_type"), F.lit(version).alias("database_version"),
-                         F.lit("dcon_problems-encounters").alias("check_name"),
-                         F.lit("problem lists and encounter diagnoses").alias("check_desc"),
-                         F.inline(F.array(*[F.struct(F.lit(c).alias("cohort"), F.col(c).alias("value"))
-                                            for c in cohorts])))
-
-
 def dcon_cycle_job(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Concordance of problem lists and encounter diagnoses through the whole cycle.
 
@@ -126,7 +110,7 @@ def dcon_cycle_job(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT)
     and the cross-site summary, and returns the summary.
     """
     t, store = TableFolder(spark, folder), cycle_store(spark, folder, cfg)
-    counts = diagnosis_source_counts(t["condition_facts"], t["person"], cfg.current_version)
+    counts = concordance.diagnosis_source_counts(t["condition_facts"], t["person"], cfg.current_version)
     store.replace("dcon_output_pp", concordance.concordance(counts))
     store.replace("dcon_output_ln", large_n.summarize_wide(store.read("dcon_output_pp"), "prop",
                                                            ["cohort", "check_name"]))

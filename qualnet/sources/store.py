@@ -26,11 +26,27 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from qualnet.session import ensure_checkpoint_dir
 
 COMMIT_MARKER = "_COMMITTED"
 DEFAULT_WRITE_PARALLELISM = 8
 
 
+def append_missing(rows: DataFrame, stored: DataFrame, path: str) -> None:
+    """Write the distinct ``rows`` that ``stored``, the table at ``path``, lacks into new files there.
+
+    The new rows are found, and kept in the checkpoint folder, before any is written.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    given = stored.limit(0).unionByName(rows, allowMissingColumns=True).distinct().alias("given")
+    same = [F.col(f"given.`{c}`").eqNullSafe(F.col(f"stored.`{c}`")) for c in stored.columns]
+    missing = given.join(stored.alias("stored"), same, "left_anti").checkpoint()
+    if not missing.isEmpty():
+        missing.write.mode("append").parquet(path)
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder (local, HDFS or object store)."""
 
@@ -92,20 +108,20 @@ class TableStore:
         return self._commit(path)
 
     def append_distinct(self, name: str, df: DataFrame, initial: DataFrame | None = None) -> str:
-        """Union ``df`` with the current content (or ``initial`` if absent), distinct.
+        """Add the rows of ``df`` that the table (or ``initial``, which it starts with if absent) lacks.
 
-        Columns are matched by name; a column missing on one side is NULL.
-        Rows compare NULL equal to NULL, so appending the same rows twice
-        changes nothing.
+        Columns are matched by name, NULL equals NULL. Only new rows are written, beside
+        the files that are there: appending the same rows twice writes nothing.
         """
-        if self.exists(name):
-            current = self.read(name)
-        elif initial is not None:
-            current = initial
-        else:
-            current = None
-        merged = df if current is None else current.unionByName(df, allowMissingColumns=True)
-        return self.replace(name, merged.distinct())
+        path = self.latest_path(name)
+        if path is None:
+            merged = df if initial is None else initial.unionByName(df, allowMissingColumns=True)
+            return self.replace(name, merged.distinct())
+        stored = self.spark.read.parquet(path)
+        if set(df.columns) - set(stored.columns):
+            return self.replace(name, stored.unionByName(df, allowMissingColumns=True).distinct())
+        append_missing(df, stored, path)
+        return path
 
     def write_csv(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> str:
         """CSV export with a header, one sub-folder per value of ``by``; NULL is written as an empty field."""

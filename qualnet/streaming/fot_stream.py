@@ -17,7 +17,7 @@ batch commits the same rows again and readers never see a partial one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from qualnet.operators.facts_over_time import seasonal_heuristic
 from qualnet.session import DEFAULT_CONF
 from qualnet.sources.store import TableStore
 
@@ -58,24 +59,45 @@ def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield from pa.Table.from_batches([batch]).group_by(KEYS).aggregate([]).select(KEYS).to_batches()
 
 
-def monthly_counts_stream(facts: DataFrame) -> DataFrame:
-    """Streaming (or batch) frame of rows and distinct persons per site and month."""
+def monthly_counts_stream(facts: DataFrame, persons: bool = True) -> DataFrame:
+    """Streaming (or batch) frame of rows and distinct persons per site and month.
+
+    Without ``persons``, only rows are counted, and no person is remembered.
+    """
     month = F.last_day("condition_start_date")
-    keyed = facts.select("site", month.alias("month_end"), F.inline(F.array(
-        F.struct(F.lit("r").alias("kind"), F.col("condition_occurrence_id").alias("key")),
-        F.struct(F.lit("p").alias("kind"), F.col("person_id").alias("key")))))
+    records = [F.struct(F.lit("r").alias("kind"), F.col("condition_occurrence_id").alias("key")),
+               F.struct(F.lit("p").alias("kind"), F.col("person_id").alias("key"))]
+    keyed = facts.select("site", month.alias("month_end"), F.inline(F.array(*records[:2 if persons else 1])))
     once = keyed.mapInArrow(_distinct_in_batch, keyed.schema).dropDuplicates(KEYS)
     return once.groupBy("site", "month_end").agg(
         F.count(F.when(F.col("kind") == "r", 1)).alias("row_cts"),
         F.count(F.when(F.col("kind") == "p", 1)).alias("row_pts"))
 
 
+def site_month_heuristic(counts: DataFrame) -> DataFrame:
+    """The seasonal heuristic of monthly counts, per site."""
+    return seasonal_heuristic(counts, ["site"]).select("site", "month_end", "row_cts", "check")
+
+
+def start_heuristic(spark: SparkSession, source_dir: str, checkpoint_dir: str, store: TableStore,
+                    table: str = "fot_heuristic_stream", **options) -> StreamingQuery:
+    """Keep the seasonal heuristic of each site's months up to date while facts arrive.
+
+    The stream remembers each month's count. After a batch, all months are compared anew from these
+    counts, a few hundred for a site, so a late fact corrects its own month and every month that has
+    this one as a neighbour, also where a new month shifts the neighbours. ``options`` are those of
+    :func:`start_monthly_counts`.
+    """
+    return start_monthly_counts(spark, source_dir, checkpoint_dir, store, table, persons=False, shape=site_month_heuristic, **options)
+
+
 def start_monthly_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, store: TableStore,
                          table: str = "fot_counts_stream", max_files_per_trigger: int | None = 1,
-                         fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                         fmt: str = "parquet", available_now: bool = True, persons: bool = True,
+                         shape: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> StreamingQuery:
     """Start the streaming count over files arriving in ``source_dir``.
 
-    Every batch commits the full aggregate (complete mode) as a new version
+    Every batch commits the full aggregate (complete mode), as ``shape`` turns it into a result, as a new version
     of ``table`` in ``store`` through ``foreachBatch``; readers see the
     newest committed batch. The query's progress and state are in
     ``checkpoint_dir``, which must be a shared, durable folder on a cluster.
@@ -85,10 +107,10 @@ def start_monthly_counts(spark: SparkSession, source_dir: str, checkpoint_dir: s
     reader = spark.readStream.schema(FACT_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = monthly_counts_stream(reader.load(source_dir))
+    counts = monthly_counts_stream(reader.load(source_dir), persons)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.replace(table, batch)
+        store.replace(table, shape(batch))
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(sink))

@@ -121,7 +121,7 @@ def test_postprocess_job_writes_what_it_builds(spark, data_root):
     categories = spark.createDataFrame([("ecp_height", "vitals")], "check_name string, check_cat string")
     summary = {r.table_name: r.rows for r in
                jobs.check_postprocess_job(spark, folder, conceptset, categories).collect()}
-    store = jobs.cycle_store(spark, folder, DEFAULT)
+    store = jobs.run_store(spark, folder, conceptset, categories, DEFAULT)
     built = jobs.postprocessed_tables(spark, folder, conceptset, categories)
     for name, df in built.items():
         stored = store.read(name)
