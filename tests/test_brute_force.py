@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from qualnet.functions.stats import MAD_SCALE
-from qualnet.functions.tdist import t_quantile
-from qualnet.operators import anomaly, concepts, missing_visit, reports, unmapped
+from qualnet.functions.tdist import t_quantile, t_quantile_col
+from qualnet.operators import anomaly, concepts, masking, missing_visit, reports, unmapped
 from qualnet.operators.facts import fact_profile
 from qualnet.plans import checks, jobs
 from qualnet.config import DEFAULT
@@ -141,3 +141,28 @@ def test_fact_profile_gives_the_direct_counts(spark, data_root, folder):
                      unmapped.uc_by_year_from_profile(profile, "v59"))
     assert same_rows(missing_visit.missing_visit_from_facts(facts),
                      missing_visit.missing_visit_from_profile(profile))
+
+
+@pytest.mark.parametrize("p", [0.05, 0.9, 0.999])
+def test_quantile_column_matches_function(spark, p):
+    sizes = [0, 1, 2, 9, 256, 257, 300, 5000]
+    got = {r.n: r.t for r in spark.createDataFrame([(n,) for n in sizes] + [(None,)], "n long").select("n", t_quantile_col(p, F.col("n")).alias("t")).collect()}
+    assert got[0] is None and got[None] is None
+    assert all(got[n] == pytest.approx(t_quantile(p, n), rel=1e-8) for n in sizes[1:])
+
+
+def test_plot_values_are_clipped_to_what_is_no_outlier(spark):
+    # Made-up flags: the outliers take the nearest value that is none, a total its check's bounds, and others stay.
+    site = [("a", "c", "rows", -5.0, 0.0, 1.0, "outlier"), ("b", "c", "rows", 0.2, 0.0, 1.0, "not outlier"),
+            ("d", "c", "rows", 0.7, 0.0, 1.0, "not outlier"), ("e", "c", "rows", 9.0, 0.0, 1.0, "outlier")]
+    columns = "site string, check_name string, application string, prop_total_change double, lower_tail double, upper_tail double, anomaly_yn string"
+    flagged = spark.createDataFrame(site, columns)
+    totals = spark.createDataFrame([("total", "c", "rows", 3.0, None, None, None), ("total", "other", "rows", 3.0, None, None, None)], columns)
+    got = {(r.site, r.check_name): r.plot_prop for r in anomaly.clip_outliers_for_plot(flagged, totals).collect()}
+    assert got == {("a", "c"): 0.2, ("b", "c"): 0.2, ("d", "c"): 0.7, ("e", "c"): 0.7, ("total", "c"): 0.7}
+
+
+def test_tables_to_mask_are_those_with_sites(spark):
+    frames = {name: spark.createDataFrame([], schema) for name, schema in (
+        ("uc_output_pp", "site string"), ("bmc_conceptset", "site string"), ("review_pp", "site string"), ("network_pp", "n int"))}
+    assert masking.site_tables(frames) == ["uc_output_pp"]
