@@ -26,16 +26,18 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from qualnet.llm.words import pieces
 from qualnet.session import ensure_checkpoint_dir
 
 #: Bytes of text in a run, and in one call of a tokenizer, whose own results take far more room.
 RUN_BYTES, CALL_BYTES = 1 << 22, 1 << 18
+#: How byte-level tokenizers split a text into words: a word may have the space before it.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Low bits of an id that deal the pairs of a run into parts.
 PART_BITS = 8
 #: Runs of a part that one task merges at once.
@@ -70,14 +72,18 @@ class Tokenizers:
     """A byte-level BPE tokenizer (A) and a SentencePiece model (B), with the bytes of each token."""
 
     def __init__(self, byte_spec: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_spec)
-        self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         letter = _byte_letters()
-        vocabulary = json.loads(byte_spec)["model"]["vocab"]
+        model = json.loads(byte_spec)["model"]
+        vocabulary = model["vocab"]
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(letter[c] for c in token)
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merged = [vocabulary["".join(pair)] for pair in pairs]
+        if merged != sorted(merged):
+            raise ValueError("the byte-level tokenizer's ids must be in the order of its merges")
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={}, mergeable_ranks={self.a_bytes[i]: i for i in vocabulary.values()})
         names = self.b.id_to_piece(list(range(self.b.get_piece_size())))
         self.b_bytes = [bytes([int(name[3:-1], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
@@ -87,7 +93,7 @@ class Tokenizers:
 
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
         """Both tokenizers' ids of each text; none where its tokens don't give back the text after a space."""
-        a = [found.ids for found in self.a.encode_batch([f" {text or ''}" for text in texts], add_special_tokens=False)]
+        a = [self.a.encode_ordinary(f" {text or ''}") for text in texts]
         b = self.b.encode([text or "" for text in texts], num_threads=1)
         for k, text in enumerate(texts):
             whole = f" {text or ''}".encode()
