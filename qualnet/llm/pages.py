@@ -1,6 +1,6 @@
 """Main text of web pages, by removing what a site repeats on its pages.
 
-Every element's source (its subtree) is hashed, and Spark counts for each host
+Every element's subtree is hashed, from the hashes of those inside it, and Spark counts for each host
 on how many different pages a subtree occurs. Subtrees that recur across many
 pages are the site's template and are deleted, together with elements that say
 that they are navigation, notices, adverts, forms and the like. Text blocks of
@@ -10,6 +10,7 @@ publishes them.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -37,19 +38,25 @@ _BLOCKS = _TEXT_BLOCKS | {
     "address", "article", "aside", "body", "dialog", "div", "dl", "details", "fieldset", "figure", "footer", "form", "head",
     "header", "hr", "html", "main", "nav", "ol", "search", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul"}
 _NEVER_MAIN = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "search", "menu"}
-#: Words in class, id or role that mark an element as no part of the article.
+#: Words in class, id or role that mark an element as no part of the article, if nothing else but _PLAIN words stands
+#: in the same name: "cookie-notice" and "nav-left" do, "no-sidebar" and "share-price" don't.
 _MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "complementary",
     "contentinfo", "hidden"}
-#: An opening tag ends these open elements, up to the given container.
-_ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+_PLAIN = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "global", "inner", "item", "items", "left",
+    "link", "links", "list", "main", "outer", "page", "primary", "right", "section", "site", "top", "wrap", "wrapper"}
+#: Elements that an opening tag can end, and the containers that keep it from doing so.
+_ENDABLE = [({"p"}, {"td", "th", "li", "button"}), ({"li"}, {"ul", "ol"}), ({"dt", "dd"}, {"dl"}), ({"tr"}, {"table"}),
+            ({"td", "th"}, {"tr", "table"})]
+_ENDS = {tag: kind for kind, (tags, _) in enumerate(_ENDABLE) for tag in tags if kind} | {
+    tag: 0 for tag in _BLOCKS - {"li", "dt", "dd", "tr", "td", "th"}}
 
 
 class Page(NamedTuple):
-    """Elements as [tag, parent, start, end, marks], and texts as (element, block number, source)."""
+    """Elements as [tag, parent, start, end, names], and texts as (element, block number, source)."""
 
     elements: list[list]
     texts: list[tuple[int, int, str]]
@@ -59,11 +66,15 @@ def parse(html: str) -> Page:
     """Read markup as browsers do in the main: unclosed, stray and cut-off tags are fine."""
     elements, texts, open_ = [["", -1, 0, len(html), frozenset()]], [], [0]
     block = at = 0
+    count = {"": 1}
+    # For each open element and each kind in _ENDABLE: the depth of the element that a tag would end here, or 0.
+    endable = [(0,) * len(_ENDABLE)]
 
     def close(depth: int, end: int) -> None:
         for element in open_[depth:]:
             elements[element][3] = end
-        del open_[depth:]
+            count[elements[element][0]] -= 1
+        del open_[depth:], endable[depth:]
 
     while True:
         found = _TAG.search(html, at)
@@ -76,42 +87,58 @@ def parse(html: str) -> Page:
             continue
         block += tag in _BLOCKS
         if found[1]:
-            depth = next((d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]][0] == tag), 0)
-            if depth:
-                close(depth, at)
+            if count.get(tag):
+                close(next(d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]][0] == tag), at)
             continue
         if tag == "br":
             texts.append((open_[-1], block, " "))
         if tag in _VOID:
             continue
-        ends, within = _ENDS.get(tag, ({"p"}, {"td", "th", "li", "button"}) if tag in _BLOCKS else ((), ()))
-        for depth in range(len(open_) - 1, 0, -1) if ends else ():
-            name = elements[open_[depth]][0]
-            if name in ends:
-                close(depth, found.start())
-            if name in ends or name in within:
-                break
+        if tag in _ENDS and (depth := endable[-1][_ENDS[tag]]):
+            close(depth, found.start())
         attributes = " ".join(" ".join(x or "" for x in m.groups()[1:]) if m[1].lower() != "hidden" else "hidden"
                               for m in _ATTRIBUTE.finditer(found[3])) if found[3] else ""
-        marks = frozenset(re.split(r"[^a-z]+", attributes.lower())) if attributes else frozenset()
-        elements.append([tag, open_[-1], found.start(), len(html), marks])
+        elements.append([tag, open_[-1], found.start(), len(html), frozenset(attributes.lower().split())])
         if tag in _RAW:
             over = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
             at = elements[-1][3] = over.end() if over else len(html)
         elif not found[3].endswith("/") or tag not in ("path", "use"):
             open_.append(len(elements) - 1)
+            count[tag] = count.get(tag, 0) + 1
+            endable.append(tuple(len(open_) - 1 if tag in ends else 0 if tag in within else depth
+                                 for (ends, within), depth in zip(_ENDABLE, endable[-1])))
     return Page(elements, texts)
 
 
-def _name(source: str) -> int:
-    return int.from_bytes(hashlib.blake2b(source.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+def _subtree_names(html: str, elements: list[list]) -> list[int]:
+    """A hash for each element's subtree, from its own source and the hashes of the elements in it."""
+    inner: list[list[tuple[int, int, bytes]]] = [[] for _ in elements]
+    names = [0] * len(elements)
+    for k in range(len(elements) - 1, 0, -1):
+        _, parent, at, stop, _ = elements[k]
+        name = hashlib.blake2b(digest_size=8)
+        for start, end, digest in reversed(inner[k]):
+            name.update(html[at:start].encode("utf-8", "replace") + b"\0" + digest)
+            at = end
+        name.update(html[at:stop].encode("utf-8", "replace"))
+        inner[k] = []
+        inner[parent].append((elements[k][2], stop, name.digest()))
+        names[k] = int.from_bytes(name.digest(), "big", signed=True)
+    return names
+
+
+@functools.lru_cache(maxsize=1 << 16)
+def _is_mark(name: str) -> bool:
+    """Whether a class, id or role says that an element is no part of the article."""
+    words = {word for word in re.split(r"[^a-z]+", name) if word}
+    return words <= _MARKS | _PLAIN and not words.isdisjoint(_MARKS)
 
 
 def _homes(elements: list[list]) -> list[str]:
     """Whether each element is in an article or main part, or neither."""
     inside = [""]
-    for tag, parent, _, _, marks in elements[1:]:
-        home = inside[parent] or (tag if tag in ("article", "main") else "main" if "main" in marks else "")
+    for tag, parent, _, _, names in elements[1:]:
+        home = inside[parent] or (tag if tag in ("article", "main") else "main" if "main" in names else "")
         inside.append("article" if tag == "article" else home)
     return inside
 
@@ -125,9 +152,10 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one a line, without the given template subtrees."""
     elements, texts = parse(html)
     dropped, inside = [False], _homes(elements)
-    for (tag, parent, start, end, marks), home in zip(elements[1:], inside[1:]):
-        own = (tag in _NEVER_MAIN or not _MARKS.isdisjoint(marks) and tag not in ("html", "body")
-               or bool(template) and _may_repeat(tag, home) and _name(html[start:end]) in template)
+    subtrees = _subtree_names(html, elements) if template else [0] * len(elements)
+    for (tag, parent, _, _, names), home, subtree in zip(elements[1:], inside[1:], subtrees[1:]):
+        own = (tag in _NEVER_MAIN or tag not in ("html", "body", "main") and any(map(_is_mark, names))
+               or bool(template) and _may_repeat(tag, home) and subtree in template)
         # An article's own header holds its headline; only that is text.
         if tag == "header":
             own = not inside[parent] or own
@@ -151,8 +179,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = []
         for html in batch.column("html").to_pylist():
             elements = parse(html).elements
-            names.append(list({_name(html[start:end]) for (tag, _, start, end, _), home in zip(elements[1:], _homes(elements)[1:])
-                               if _may_repeat(tag, home)}))
+            names.append(list({name for name, element, home in zip(_subtree_names(html, elements), elements, _homes(elements))
+                               if _may_repeat(element[0], home)}))
         row = pa.array([row for row, found in enumerate(names) for _ in found], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column("host").take(row), batch.column("page").take(row),
                                           pa.array([name for found in names for name in found], pa.int64())],

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -268,3 +269,17 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     assert seen["near_duplicates"] == seen["repeated_passages"] == seen["quality"] - {2, 3, 8}
     assert seen["decontamination"] == seen["near_duplicates"] - {50} and seen["mixing"] <= seen["decontamination"]
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == [*docs.columns, "copies"]
+
+
+@pytest.mark.parametrize("html", ['<div class="content no-sidebar">Text</div>', '<article class="post has-comments"><p>Text</p></article>',
+                                  '<main class="page with-sidebar">Text</main>', '<p><span class="share-price">Text</span></p>',
+                                  '<main class="sidebar">Text<div id="cookie-notice">x</div><ul class="nav-left"><li>y</ul></main>'])
+def test_only_whole_class_names_mark_what_is_no_article(html):
+    assert pages.main_text(html) == "Text"
+
+
+def test_deeply_nested_page_takes_linear_time():
+    started = time.monotonic()
+    for html in ("<div>" * 200_000, "<p><li>" + "<div>" * 200_000, "</b><div>x" * 100_000):
+        assert pages.main_text(html, frozenset({1})).count("x") == html.count("x")
+    assert time.monotonic() - started < 30
