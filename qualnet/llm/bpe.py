@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from qualnet.llm.words import pieces
 
 #: Words whose tokens a task remembers; it forgets all of them when there are more.
-MAX_KNOWN_WORDS = 1 << 19
+MAX_KNOWN_WORDS = 1 << 18
 #: Longest word worth remembering.
 MAX_KNOWN_LENGTH = 64
 #: A word with the space before it, or white space. Neither normalising nor splitting a text reaches beyond these.
