@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     # on local disk with only a bounded cache in executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # There is a store for every shuffle partition; each would reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -29,7 +29,7 @@ from qualnet.operators.facts_over_time import seasonal_heuristic
 from qualnet.session import DEFAULT_CONF
 from qualnet.sources.store import TableStore
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "spark.sql.streaming.stateStore."
 
 FACT_SCHEMA = T.StructType([
     T.StructField("condition_occurrence_id", T.LongType()),
@@ -103,7 +103,9 @@ def start_monthly_counts(spark: SparkSession, source_dir: str, checkpoint_dir: s
     ``checkpoint_dir``, which must be a shared, durable folder on a cluster.
     The state grows with the facts, so the session's streams keep it on disk.
     """
-    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    for key in DEFAULT_CONF:
+        if key.startswith(STATE_STORE):
+            spark.conf.set(key, DEFAULT_CONF[key])
     reader = spark.readStream.schema(FACT_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
