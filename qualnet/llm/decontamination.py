@@ -1,10 +1,11 @@
 """Benchmark decontamination: passages of test items inside training documents.
 
-Test items are cut into windows of ten words, and the distinct windows form a
-hash set. Every position of every document looks up the hash of the words
-that start there; hits are verified on the words. All of it is Spark
-expressions: the scan, the windows and the lookup run in one stage of generated
-code, and only hits are shuffled.
+Test items are cut into windows of ten words. The hashes of the distinct
+windows form a set, kept as bits, that every task holds. Every position of
+every document looks up the hash of the words that start there; what the set
+may contain is joined with the windows and verified on the words. All of it is
+Spark expressions: the scan, the windows and the lookup run in one stage of
+generated code, and only possible hits are shuffled, with their few words.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from qualnet.session import ensure_checkpoint_dir
 
 WINDOW = 10
-#: Distinct windows, counted once for each item that has them, up to which the hash set is broadcast (about 0.2 KB
-#: each); a larger one is joined by shuffling.
-MAX_BROADCAST_WINDOWS = 200_000
+#: Bits of the hash set for each distinct window: one in so many other positions passes by chance.
+BITS_PER_WINDOW = 64
+#: Most bits of the set, 128 MB. Beyond 16 million windows more positions pass by chance; the join sorts them out.
+MAX_BITS = 1 << 30
+#: Bits that one row of the set holds.
+ROW_BITS = 1 << 15
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything but digits, lower-case letters and characters beyond ASCII.
@@ -45,26 +49,54 @@ def _windows(benchmark: DataFrame) -> DataFrame:
             .groupBy("length", "window").agg(F.collect_set("item_id").alias("items")))
 
 
+def _bit_of(hash_: str, n_bits: int) -> tuple[Column, Column, Column]:
+    """Where the set keeps a hash: its row, the number in that row and the bit of that number."""
+    slot = F.col(hash_).bitwiseAND(F.lit(n_bits - 1))
+    return (F.shiftright(slot, 15).cast("int"), F.shiftright(slot, 6).bitwiseAND(F.lit(511)).cast("int"),
+            slot.bitwiseAND(F.lit(63)).cast("int"))
+
+
+def _hash_set(tests: DataFrame, n_bits: int) -> DataFrame:
+    """The set of hashes: row and its numbers of 64 bits each."""
+    row, number, bit = _bit_of("hash", n_bits)
+    power = F.element_at(F.array(*[F.lit(1 << k if k < 63 else -(1 << 63)) for k in range(64)]), bit + 1)
+    numbers = tests.groupBy(row.alias("row"), number.alias("number")).agg(F.bit_or(power).alias("bits"))
+    filled = numbers.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("number", "bits"))).alias("found"))
+    return filled.select("row", F.transform(F.sequence(F.lit(0), F.lit(511)),
+                                            lambda k: F.coalesce(F.try_element_at("found", k), F.lit(0))).alias("numbers"))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every occurrence of a test window: doc_id, at (word position from 0), length, items."""
+    """Every occurrence of a test window: doc_id, text_hash, at (word position from 0), length, items."""
     ensure_checkpoint_dir(docs.sparkSession)
     windows = _windows(benchmark).checkpoint()
-    lengths = {row.length: row.n for row in windows.groupBy("length").agg(F.sum(F.size("items")).alias("n")).collect()}
-    words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised_words("text").alias("words"))
+    sizes = {row.length: row.n for row in windows.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    lengths = sorted(sizes) or [WINDOW]
+    hash_of_window = F.coalesce(*[F.when(F.col("length") == n, _hash_at("window", F.lit(0), n)) for n in lengths])
+    tests = windows.withColumn("hash", hash_of_window)
+    n_bits = min(MAX_BITS, max(ROW_BITS, 1 << (BITS_PER_WINDOW * sum(sizes.values())).bit_length()))
+    words = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+                        normalised_words("text").alias("words"))
     # The outer form keeps Spark from splitting the texts twice, for a filter on empty ones.
-    places = words.select("doc_id", "words", F.posexplode_outer("words").alias("at", "_word"))
-    found = None
-    for length in sorted(lengths) or [WINDOW]:
-        tests = windows.filter(F.col("length") == length).withColumn("hash", _hash_at("window", F.lit(0), length))
-        if lengths.get(length, 0) <= MAX_BROADCAST_WINDOWS:
-            tests = F.broadcast(tests)
-        hits = (places.filter(F.col("at") <= F.size("words") - length)
-                .withColumn("hash", _hash_at("words", F.col("at"), length)).join(tests, "hash")
-                # Verified after the lookup: as an equality this would be a join key, built at every position.
-                .filter(F.array_contains(F.array("window"), F.slice("words", F.col("at") + 1, F.lit(length))))
-                .select("doc_id", "at", "length", "items"))
-        found = hits if found is None else found.unionAll(hits)
-    return found
+    places = words.select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("at", "_word"))
+    if len(lengths) == 1:
+        places = places.select("*", F.lit(lengths[0]).alias("length"), _hash_at("words", F.col("at"), lengths[0]).alias("hash"))
+    else:
+        places = places.select("*", F.inline(F.array(*[
+            F.struct(F.lit(n).alias("length"), _hash_at("words", F.col("at"), n).alias("hash")) for n in lengths])))
+    row, number, bit = _bit_of("hash", n_bits)
+    possible = (places.filter(F.col("at") <= F.size("words") - F.col("length")).withColumn("row", row)
+                .join(F.broadcast(_hash_set(tests, n_bits)), "row")
+                .filter(F.getbit(F.get("numbers", number), bit) == 1)
+                .select("doc_id", "text_hash", "at", "length", "hash",
+                        F.slice("words", F.col("at") + 1, F.col("length")).alias("here")))
+    return (possible.join(tests.select("hash", "window", "items"), "hash").filter(F.col("here") == F.col("window"))
+            .select("doc_id", "text_hash", "at", "length", "items"))
+
+
+def _same_text(found: DataFrame, docs: DataFrame, text_hash: Column) -> Column:
+    """Whether a row of ``found`` speaks of a row of ``docs``; a missing doc_id equals another."""
+    return (found["text_hash"] == text_hash) & found["doc_id"].eqNullSafe(docs["doc_id"].cast("long"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -78,8 +110,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Items of fewer than ten words are one window; items without words, a NULL
     text or a NULL item_id match nothing. NULL and empty documents have no
-    words. Rows with the same doc_id and different texts share their hits. An
-    empty benchmark hits nothing, and empty docs give an empty result.
+    words. Rows without a doc_id, or with the same one, are each judged by their
+    own text. An empty benchmark hits nothing, and empty docs give an empty result.
     """
     cover = F.aggregate(
         F.array_sort(F.collect_set(F.struct("at", "length"))),
@@ -87,13 +119,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda seen, x: F.struct(
             F.greatest(seen.end, x["at"] + x["length"]).alias("end"),
             (seen.n + F.greatest(F.lit(0), x["at"] + x["length"] - F.greatest(seen.end, x["at"]))).alias("n")))
-    hits = (benchmark_hits(docs, benchmark).groupBy("doc_id")
+    hits = (benchmark_hits(docs, benchmark).groupBy("doc_id", "text_hash")
             .agg(cover["n"].cast("long").alias("n_hit"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
-    sizes = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    sizes = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
                         F.size(normalised_words("text")).cast("long").alias("n_words"))
-    return (sizes.join(hits, "doc_id", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    return (sizes.join(hits, _same_text(hits, sizes, sizes["text_hash"]), "left")
+            .select(sizes["doc_id"], "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"))
             .withColumn("n_items", F.greatest("n_items", F.lit(0)))
@@ -102,5 +134,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Drop the documents that contain a test window; the others keep all their columns."""
-    found = benchmark_hits(docs, benchmark).select(F.col("doc_id").alias("_found_id")).distinct()
-    return docs.join(found, docs.doc_id == found._found_id, "left_anti")
+    found = benchmark_hits(docs, benchmark).select("doc_id", "text_hash").distinct()
+    return docs.join(found, _same_text(found, docs, F.xxhash64(docs["text"])), "left_anti")

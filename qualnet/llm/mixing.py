@@ -91,27 +91,16 @@ def targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame
         level = new
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 7) -> DataFrame:
-    """Choose how often each document enters a mix of as many words as ``docs`` has.
-
-    ``docs`` needs doc_id, text and source; other columns are ignored. Sources
-    in the order of their code points, NULL last, weigh 5, 2, 1 and so on.
-    Returns one row for each row of docs: doc_id, size (words of the text),
-    source_size, target and taken (words that the mix takes, repeats counted,
-    at most three times the size).
-
-    NULL, empty and blank texts have size 0 and give nothing. Rows that are
-    equal in doc_id and size are taken in an arbitrary order among themselves,
-    which changes no result. Reruns with a seed agree. An empty table gives an
-    empty result.
-    """
+def _mix(docs: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
+    """The rows of :func:`mix` with a hash of each text."""
     ensure_checkpoint_dir(docs.sparkSession)
     no_source = F.col("source").isNull()
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"),
         no_source.alias("no_source"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SHELVES)).cast("int").alias("shelf")).checkpoint()
+        F.xxhash64("text").alias("text_hash"),
+        F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(SHELVES)).cast("int").alias("shelf")).checkpoint()
     shelves = docs.groupBy("no_source", "source", "size", "shelf").agg(F.count("*").alias("n")).checkpoint()
     sources = shelves.groupBy("no_source", "source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     sources = targets(dense_sequence(sources, ["no_source", "source"], "source_no").checkpoint(), weights)
@@ -130,22 +119,43 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 7) -> D
     keys = ["no_source", "source", "size", "shelf"]
     dealt = docs.join(plan, keys, "left")
     ranked = (dealt.filter("quota < n").withColumn("place", F.row_number().over(
-        Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")))
+        Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "text_hash")))
         .withColumn("more", (F.col("place") <= F.col("quota")).cast("long")))
     others = dealt.filter("quota IS NULL OR quota >= n").withColumn("more", F.col("quota").isNotNull().cast("long"))
-    chosen = others.select("doc_id", "no_source", "source", "size", "more").unionAll(
-        ranked.select("doc_id", "no_source", "source", "size", "more"))
+    chosen = others.select("doc_id", "text_hash", "no_source", "source", "size", "more").unionAll(
+        ranked.select("doc_id", "text_hash", "no_source", "source", "size", "more"))
     return (chosen.join(sources, ["no_source", "source"])
-            .select("doc_id", "size", "source_size", "target",
+            .select("doc_id", "text_hash", "size", "source_size", "target",
                     (F.col("size") * (F.col("repeats") + F.col("more"))).alias("taken")))
 
 
+def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 7) -> DataFrame:
+    """Choose how often each document enters a mix of as many words as ``docs`` has.
+
+    ``docs`` needs doc_id, text and source; other columns are ignored. Sources
+    in the order of their code points, NULL last, weigh 5, 2, 1 and so on.
+    Returns one row for each row of docs: doc_id, size (words of the text),
+    source_size, target and taken (words that the mix takes, repeats counted,
+    at most three times the size).
+
+    NULL, empty and blank texts have size 0 and give nothing. Rows that are
+    equal in doc_id and size are taken in an arbitrary order among themselves,
+    which changes no result. Reruns with a seed agree. An empty table gives an
+    empty result.
+    """
+    return _mix(docs, weights, seed).drop("text_hash")
+
+
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 7) -> DataFrame:
     """The documents of the mix with all their columns, and how often each enters (copies).
 
-    Rules are those of :func:`mix`. A column of docs named copies is replaced.
+    Rules are those of :func:`mix`. Rows without a doc_id, or with the same one, enter by their own
+    text; rows equal in both enter as often as the most taken of them. A column of docs named
+    copies is replaced.
     """
-    taken = (mix(docs, weights, seed).filter("taken > 0").dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("_mixed_id"), (F.col("taken") / F.col("size")).cast("int").alias("_copies")))
+    taken = (_mix(docs, weights, seed).filter("taken > 0")
+             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
+             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_copies")))
     columns = [docs[c] for c in docs.columns if c != "copies"]
-    return docs.join(taken, docs.doc_id == taken._mixed_id).select(*columns, F.col("_copies").alias("copies"))
+    same = (F.xxhash64(docs["text"]) == taken["_text"]) & docs["doc_id"].cast("long").eqNullSafe(taken["_id"])
+    return docs.join(taken, same).select(*columns, F.col("_copies").alias("copies"))

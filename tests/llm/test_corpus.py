@@ -104,6 +104,45 @@ def test_contamination_by_hand(spark, docs):
     assert (got[4].n_words, got[4].n_hit, got[4].contaminated) == (0, 0, False) and got[13].n_words == 3
 
 
+@pytest.mark.parametrize("bits", [decontamination.MAX_BITS, decontamination.ROW_BITS])
+def test_contamination_matches_brute_force(spark, monkeypatch, bits):
+    # Made-up texts over few words, so that windows of all lengths occur; ids are missing or repeated.
+    monkeypatch.setattr(decontamination, "MAX_BITS", bits)
+    pick = random.Random(6)
+    items = [[pick.choice("abcd") for _ in range(pick.choice([1, 4, 5, 7, 10, 12, 30]))] for _ in range(60)]
+    texts = [[pick.choice("abcde") for _ in range(pick.randrange(40))] for _ in range(200)]
+    for i in range(0, 200, 9):
+        texts[i] += pick.choice(items)[:12]
+    rows = [(None if i % 7 == 0 else i // 2, ", ".join(t).upper()) for i, t in enumerate(texts)]
+    items = [x for x in items if len(x) > 1]
+    windows = {}
+    for item, own in enumerate(items):
+        size = min(10, len(own))
+        for k in range(len(own) - size + 1):
+            windows.setdefault(tuple(own[k:k + size]), set()).add(str(item))
+    want = []
+    for (doc_id, _), own in zip(rows, texts):
+        hit, found = set(), set()
+        for size in {len(w) for w in windows}:
+            for k in range(len(own) - size + 1):
+                if tuple(own[k:k + size]) in windows:
+                    hit |= set(range(k, k + size))
+                    found |= windows[tuple(own[k:k + size])]
+        want.append((doc_id, len(own), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    got = [tuple(r) for r in decontamination.contamination(docs, tests).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr) and 0 < sum(r[5] for r in want) < len(want)
+    assert decontamination.without_contaminated(docs, tests).count() == sum(not r[5] for r in want)
+
+
+def test_mixed_documents_need_no_id(spark):
+    # Made-up texts of one source: all of them enter, whatever their ids.
+    rows = [(None, "a b c", "s"), (None, "d e", "s"), (1, "f", "s"), (1, "g h i j", "s"), (2, None, "s")]
+    got = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id, r.text): r.copies for r in got} == {r[:2]: 1 for r in rows if r[1]} and len(got) == 4
+
+
 def test_mix_meets_targets(docs):
     got = mixing.mix(docs).collect()
     assert len(got) == docs.count() and all(r.taken <= 3 * r.size for r in got)
@@ -112,6 +151,8 @@ def test_mix_meets_targets(docs):
         taken[r.source_size] = taken.get(r.source_size, 0) + r.taken
         target[r.source_size] = r.target
     assert all(t <= 3 * size for size, t in target.items())
+    longest = max(r.size for r in got)
+    assert all(abs(taken[size] - t) <= longest for size, t in target.items())
     assert sorted(map(tuple, mixing.mix(docs).collect())) == sorted(map(tuple, got))
 
 
@@ -203,9 +244,33 @@ def test_numbers_between_texts_leave_their_language_alone(spark):
     assert found(short) == found(short[:1])
 
 
-def test_language_model_is_normalised():
-    table = language_model.fit(np.random.default_rng(1).poisson(0.01, ((language_model.CONTEXTS + 1) ** 2, language_model.CLASSES)))
-    assert np.allclose(np.exp(table).sum(1), 1)
+def test_language_model_learns_pairs_and_is_normalised(spark):
+    # Made-up counts: each class is mostly followed by the next one, the last by the first.
+    size, often = 40, 200
+    rows = [(i, (i + 1) % size, often) for i in range(size)] + [(i, j, 1) for i in range(size) for j in range(size)]
+    pairs = spark.createDataFrame(rows, "before int, after int, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    before, after = language_model.fit(pairs, size)
+    chances = np.exp(language_model._normalised(spark, before, after) @ after.T)
+    assert np.allclose(chances.sum(1), 1, atol=1e-3)
+    assert (chances.argmax(1) == (np.arange(size) + 1) % size).all() and chances.max(1).min() > 0.4
+
+
+def test_language_model_beats_word_frequencies_on_unseen_texts(spark):
+    # Made-up language of 300 words in which each is followed by one of three.
+    pick = random.Random(4)
+    after = {i: [pick.randrange(300) for _ in range(3)] for i in range(300)}
+
+    def text():
+        word, out = pick.randrange(300), []
+        for _ in range(100):
+            out.append(f"w{word}x")
+            word = pick.choice(after[word])
+        return " ".join(out)
+
+    texts = spark.createDataFrame([(i, text()) for i in range(1500)], "doc_id long, text string")
+    unseen = language_model.score_documents(texts, F.col("doc_id") % 10 != 0).filter("doc_id % 10 = 0").agg(
+        F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert unseen.score > 0.75 * unseen.base
 
 
 def test_word_frequencies_match_brute_force(docs):
