@@ -20,7 +20,8 @@ from qualnet.llm.words import find_words, pieces, raw_bytes
 
 BUCKETS = 1 << 16
 PHRASE_WORDS = 8
-MAX_SET = 3
+#: Sets of up to so many languages are always tried, larger ones as long as they fit better.
+TRIED_SET = 3
 ROUNDS = 12
 #: The model takes 256 KB a language on the driver and in each task.
 MAX_LANGUAGES = 200
@@ -74,6 +75,17 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return [row.lang for row in rows], np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
 
 
+def _expect(likely: np.ndarray, n: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of the allowed languages by expectation-maximisation, and the log-likelihood; text i has n[i] phrases."""
+    owner, starts = np.repeat(np.arange(len(n)), n), np.cumsum(n) - n
+    share = allowed / allowed.sum(1, keepdims=True)
+    for _ in range(ROUNDS):
+        part = share[owner] * likely + 1e-300 * allowed[owner]
+        share = np.add.reduceat(part / part.sum(1, keepdims=True), starts) / n[:, None]
+    total = (share[owner] * likely).sum(1)
+    return share, np.add.reduceat(np.log(np.maximum(total, 1e-300)), starts)
+
+
 def mixture(fit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's shares of the languages, and how sure the leading language is.
 
@@ -81,33 +93,26 @@ def mixture(fit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     i has the phrases first[i] to first[i + 1], one at least.
     """
     n, starts = np.diff(first), first[:-1]
-    owner = np.repeat(np.arange(len(n)), n)
-    top = fit.max(1, keepdims=True)
-    likely = np.exp(fit - top)
-    base = np.add.reduceat(top[:, 0], starts)
-
-    def expect(allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        share = allowed / allowed.sum(1, keepdims=True)
-        for _ in range(ROUNDS):
-            part = share[owner] * likely + 1e-300 * allowed[owner]
-            share = np.add.reduceat(part / part.sum(1, keepdims=True), starts) / n[:, None]
-        total = (share[owner] * likely).sum(1)
-        return share, base + np.add.reduceat(np.log(np.maximum(total, 1e-300)), starts)
-
-    order = np.argsort(-expect(np.ones((len(n), fit.shape[1])))[0], axis=1, kind="stable")
+    likely = np.exp(fit - fit.max(1, keepdims=True))
+    order = np.argsort(-_expect(likely, n, np.ones((len(n), fit.shape[1])))[0], axis=1, kind="stable")
     alone = np.add.reduceat(fit.astype(np.float64), starts)
     # The language that fits best alone comes first, in exchange for the one that led the mixture.
     lead = alone.argmax(1)[:, None]
     order = np.where(order == lead, order[:, :1], order)
     order[:, :1] = lead
     best, share = np.full(len(n), -np.inf), np.zeros((len(n), fit.shape[1]))
-    for size in range(1, min(MAX_SET, fit.shape[1]) + 1):
-        allowed = np.zeros_like(share)
-        np.put_along_axis(allowed, order[:, :size], 1.0, 1)
-        found, value = expect(allowed)
-        value -= 0.5 * (size - 1) * np.log(n + 1) + 3 * (size - 1)
-        share = np.where((value > best)[:, None], found, share)
-        best = np.maximum(value, best)
+    rest = np.arange(len(n))
+    for size in range(1, fit.shape[1] + 1):
+        allowed = np.zeros((len(rest), fit.shape[1]))
+        np.put_along_axis(allowed, order[rest, :size], 1.0, 1)
+        found, value = _expect(likely[np.repeat(np.isin(np.arange(len(n)), rest), n)], n[rest], allowed)
+        value -= 0.5 * (size - 1) * np.log(n[rest] + 1) + 3 * (size - 1)
+        better = value > best[rest]
+        share[rest[better]], best[rest[better]] = found[better], value[better]
+        if size >= TRIED_SET:
+            rest = rest[better]
+        if not len(rest):
+            break
     sure = 1 / np.exp(np.maximum(alone - alone.max(1, keepdims=True), -700)).sum(1)
     return share, sure
 

@@ -231,6 +231,14 @@ def test_languages_and_quality_are_learned(spark):
     assert all(scores[i].predicted == (i % 5 != 0) for i in range(200, 300)) and len(scores) == 302
 
 
+def test_texts_in_many_languages_keep_all_of_them():
+    # Made-up likelihoods: text 0 has ten phrases in each of six languages, text 1 all in the last of eight.
+    spoken = np.concatenate([np.repeat(np.arange(6), 10), np.full(20, 7)])
+    fit = np.where(np.arange(8) == spoken[:, None], -10.0, -40.0)
+    share, _ = language.mixture(fit, np.array([0, 60, 80]))
+    assert np.allclose(share, [[1 / 6] * 6 + [0] * 2, [0] * 7 + [1]], atol=1e-3)
+
+
 def test_numbers_between_texts_leave_their_language_alone(spark):
     """A text of digits is no part of the one before it, even if one language has many more blanks."""
     rows = [(i, " ".join(prose(i, 30, "ab")) + " 12 345" * 90, "ab") if i % 2 else (i, " ".join(prose(i, 30, "ab")), "xy")
