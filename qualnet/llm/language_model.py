@@ -48,6 +48,8 @@ BLOCK_CELLS = 1 << 18
 MAX_LOOKUP = 400_000
 #: Words that a task counts together before it hands the counts to Spark.
 HELD_WORDS = 1 << 22
+#: Pairs that a task counts together; most are distinct, so that holding more saves little.
+HELD_PAIRS = 1 << 21
 
 END = np.int64(-1)
 _ANY_ENDING = -1
@@ -189,7 +191,7 @@ def _pair_counts(texts: DataFrame, vocabulary, size: int) -> DataFrame:
             token, before = vocabulary.value.sequences(words, *vocabulary.value.find(words.hashes))
             held.append(before * size + token)
             n += len(token)
-            if n >= HELD_WORDS:
+            if n >= HELD_PAIRS:
                 yield counted()
                 held, n = [], 0
         if n:
