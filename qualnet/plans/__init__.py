@@ -2,6 +2,7 @@
 
 Each job takes a session and the folder holding the check results and
 clinical tables (``<name>.parquet``), and returns a lazy DataFrame. Jobs
-that must persist results write them to a :class:`~qualnet.sources.TableStore`
-under the session's output root.
+that must persist results write them to a :class:`~qualnet.sources.RunFolder`
+under the session's output root; whoever needs these tables passes the folder
+to write to as ``out``.
 """

@@ -17,7 +17,7 @@ from qualnet.operators import (
     missing_visit,
     unmapped,
 )
-from qualnet.plans.output import store_for
+from qualnet.plans.output import new_run
 from qualnet.sources.tables import TableFolder
 
 
@@ -92,9 +92,7 @@ def uc_with_totals(spark: SparkSession, folder: str) -> DataFrame:
 def uc_grouped_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the unmapped-concept results as the grouped table, written as its own table."""
     uc = _t(spark, folder)["uc_output"].select(*unmapped.UC_COLUMNS)
-    store = store_for(spark, folder)
-    store.replace("uc_grpd_pp", uc)
-    return store.read("uc_grpd_pp")
+    return new_run(spark, folder, "grouped").write("uc_grpd_pp", uc)
 
 
 def uc_by_year_props(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:

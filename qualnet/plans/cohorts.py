@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from qualnet.config import DEFAULT, CycleConfig
 from qualnet.functions.nulls import round_half
 from qualnet.operators import cohort, reports
-from qualnet.plans.output import store_for
+from qualnet.plans.output import new_run
 from qualnet.sources.tables import TableFolder
 
 FACT_ID = "condition_occurrence_id"
@@ -77,9 +77,7 @@ def lookback_facts(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT)
     person who has very many facts.
     """
     facts = _t(spark, folder).table("condition_facts", [FACT_ID, "person_id", "condition_start_date"])
-    store = store_for(spark, folder)
-    store.replace("latest_fact_dates", cohort.latest_date_index(facts, "condition_start_date"))
-    index = store.read("latest_fact_dates")
+    index = new_run(spark, folder, "lookback").write("latest_fact_dates", cohort.latest_date_index(facts, "condition_start_date"))
     out = cohort.lookback_facts(facts, index, cfg.lookback_days, "condition_start_date")
     return out.select(FACT_ID, "person_id", "condition_start_date", "index_date")
 
@@ -130,10 +128,8 @@ def condition_facts_dedup_validate(spark: SparkSession, folder: str) -> DataFram
     All checked rows are written once, parted by reason, so the facts are
     shuffled once for both; the few bad ones are then copied to the quarantine.
     """
-    t, store = _t(spark, folder), store_for(spark, folder)
+    t, out = _t(spark, folder), new_run(spark, folder, "checked-facts")
     rows = cohort.checked_facts(t["condition_facts"], t["person"])
-    path = store.replace("condition_facts_checked", rows, by=["reason"])
-    # With its schema, since a parted table without rows has no file that could tell it.
-    checked = spark.read.schema(rows.schema).parquet(path)
-    store.replace("condition_facts_quarantine", checked.filter("reason IS NOT NULL"))
+    checked = out.write("condition_facts_checked", rows, by=["reason"])
+    out.write("condition_facts_quarantine", checked.filter("reason IS NOT NULL"))
     return checked.filter("reason IS NULL").drop("reason")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qualnet.operators import codesets, hierarchy, person_history
-from qualnet.plans.output import store_for
+from qualnet.plans.output import new_run
 from qualnet.sources.tables import TableFolder
 
 
@@ -21,10 +21,9 @@ def visit_prior_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_persons_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Persons active in running periods, answered from one stored summary per site and month."""
-    store = store_for(spark, folder)
     facts = TableFolder(spark, folder).table("condition_facts", ["site", "person_id", "condition_start_date"])
-    path = store.replace("monthly_person_sketches", person_history.monthly_person_sketches(facts))
-    return person_history.active_persons(spark.read.parquet(path))
+    out = new_run(spark, folder, "active-persons")
+    return person_history.active_persons(out.write("monthly_person_sketches", person_history.monthly_person_sketches(facts)))
 
 
 def condition_overlap_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,36 +11,34 @@ from qualnet.functions.sequence import dense_sequence
 from qualnet.operators import codesets, concordance, large_n
 from qualnet.operators.concepts import CONCEPT_COLUMNS, descendant_counts
 from qualnet.operators.facts import utc_date
-from qualnet.plans.jobs import cycle_store
-from qualnet.plans.output import store_for
+from qualnet.plans.output import new_run
+from qualnet.sources.store import RunFolder
 from qualnet.sources.tables import TableFolder, read_spec_csv
 
 CODESET_SCHEMA = "concept_id bigint, concept_name string, concept_code string, vocabulary_id string"
 
 
-def codeset_build_job(spark: SparkSession, folder: str) -> DataFrame:
+def codeset_build_job(spark: SparkSession, folder: str, out: RunFolder | None = None) -> DataFrame:
     """Turn all code lists into sets of standard concepts with their descendants, and publish them.
 
     CSV files for reviewers: each list's source concepts and standard concepts
     (a sub-folder per list) and the merged set of all lists. The table
     ``codeset_descendant_counts`` reports the concepts below each standard one.
     """
-    t, store = TableFolder(spark, folder), store_for(spark, folder)
+    t, out = TableFolder(spark, folder), out or new_run(spark, folder, "codesets")
     concept = t["concept"]
     listed = codesets.listed_concepts(t["source_codes"], concept)
-    store.write_csv("codeset_source_concepts", listed.select("codeset", *CONCEPT_COLUMNS).distinct(), by=["codeset"])
-    store.replace("codeset_targets", codesets.standard_targets(listed, concept))
-    targets = store.read("codeset_targets")
-    store.write_csv("codeset_standard_concepts", targets, by=["codeset"])
-    store.replace("codeset_members", codesets.with_descendants(targets, concept))
-    members = store.read("codeset_members")
-    store.write_csv("codesets_merged", members.select(*CONCEPT_COLUMNS).distinct())
-    store.replace("codeset_descendant_counts", descendant_counts(members))
+    out.write_csv("codeset_source_concepts", listed.select("codeset", *CONCEPT_COLUMNS).distinct(), by=["codeset"])
+    targets = out.write("codeset_targets", codesets.standard_targets(listed, concept))
+    out.write_csv("codeset_standard_concepts", targets, by=["codeset"])
+    members = out.write("codeset_members", codesets.with_descendants(targets, concept))
+    out.write_csv("codesets_merged", members.select(*CONCEPT_COLUMNS).distinct())
+    out.write("codeset_descendant_counts", descendant_counts(members))
     return members.select("codeset", *CONCEPT_COLUMNS).distinct()
 
 
 def study_extract_job(spark: SparkSession, folder: str, codeset: str = "any_chronic", codeset_csv: str | None = None,
-                      cfg: CycleConfig = DEFAULT) -> DataFrame:
+                      cfg: CycleConfig = DEFAULT, out: RunFolder | None = None) -> DataFrame:
     """De-identified facts of the year before each person's first condition of a code set.
 
     ``codeset_csv`` names a reviewed set; without it the set is built from the
@@ -48,10 +46,10 @@ def study_extract_job(spark: SparkSession, folder: str, codeset: str = "any_chro
     in id order. The table ``study_crosswalk`` keeps their ids, apart from the
     extract, which holds neither ids nor dates.
     """
-    t, store = TableFolder(spark, folder), store_for(spark, folder)
+    t, out = TableFolder(spark, folder), out or new_run(spark, folder, "study-extract")
     if codeset_csv is None:
         chosen = codesets.concept_sets(t["source_codes"].filter(F.col("codeset") == codeset), t["concept"])
-        codeset_csv = store.write_csv("study_codeset", chosen.select(*CONCEPT_COLUMNS))
+        codeset_csv = out.write_csv("study_codeset", chosen.select(*CONCEPT_COLUMNS))
     codes = read_spec_csv(spark, codeset_csv, CODESET_SCHEMA)
     facts = t.table("condition_facts", ["condition_occurrence_id", "person_id", "site", "condition_concept_id",
                                         "visit_occurrence_id", "condition_start_date", "condition_end_date"])
@@ -59,8 +57,8 @@ def study_extract_job(spark: SparkSession, folder: str, codeset: str = "any_chro
              .groupBy("person_id").agg(F.min("condition_start_date").alias("index_date")))
     births = t["person"].select("person_id", utc_date("birth_datetime").alias("birth_date"))
     # Written first: joining a stored table, Spark can split a person who has very many facts.
-    store.replace("study_crosswalk", dense_sequence(index.join(births, "person_id"), ["person_id"], "person_number"))
-    rows = facts.join(store.read("study_crosswalk"), "person_id") \
+    crosswalk = out.write("study_crosswalk", dense_sequence(index.join(births, "person_id"), ["person_id"], "person_number"))
+    rows = facts.join(crosswalk, "person_id") \
         .filter(F.datediff("index_date", "condition_start_date").between(0, cfg.lookback_days))
     ages = [F.datediff(date, "birth_date").alias(age) for date, age in (
         ("condition_start_date", "condition_start_age"), ("condition_end_date", "condition_end_age"),
@@ -103,15 +101,13 @@ def expected_concepts_from_facts(spark: SparkSession, folder: str, cfg: CycleCon
                        ratio("persons_with_concept", "persons").alias("prop_with_concept"))
 
 
-def dcon_cycle_job(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
+def dcon_cycle_job(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT, out: RunFolder | None = None) -> DataFrame:
     """Concordance of problem lists and encounter diagnoses through the whole cycle.
 
     Writes the post-processed table (seven shares per site and for the network)
     and the cross-site summary, and returns the summary.
     """
-    t, store = TableFolder(spark, folder), cycle_store(spark, folder, cfg)
+    t, out = TableFolder(spark, folder), out or new_run(spark, folder, "concordance")
     counts = concordance.diagnosis_source_counts(t["condition_facts"], t["person"], cfg.current_version)
-    store.replace("dcon_output_pp", concordance.concordance(counts))
-    store.replace("dcon_output_ln", large_n.summarize_wide(store.read("dcon_output_pp"), "prop",
-                                                           ["cohort", "check_name"]))
-    return store.read("dcon_output_ln").drop("check_desc")
+    shares = out.write("dcon_output_pp", concordance.concordance(counts))
+    return out.write("dcon_output_ln", large_n.summarize_wide(shares, "prop", ["cohort", "check_name"])).drop("check_desc")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from qualnet.config import DEFAULT, CycleConfig
 from qualnet.operators import anomaly, cycle_change, reports, thresholds, unmapped
-from qualnet.plans.output import store_for
+from qualnet.plans.output import lasting_table, new_run
+from qualnet.sources.store import append_distinct, read_lasting
 from qualnet.sources.tables import TableFolder
 
 APPLIED_COLUMNS = ["site", "threshold", "threshold_operator", "check_name", "check_name_app",
@@ -172,26 +173,23 @@ def date_thresholds(outliers: DataFrame) -> DataFrame:
 
 def dp_outlier_flags(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Flag implausible shares of dates, and write the checks' upper thresholds (table dp_thresholds)."""
-    store = store_for(spark, folder, f"cycle-{cfg.previous_version}-{cfg.current_version}")
     flagged = date_outliers(TableFolder(spark, folder)["dp_output"], cfg)
-    store.replace("dp_thresholds", date_thresholds(flagged))
+    new_run(spark, folder, "date-thresholds").write("dp_thresholds", date_thresholds(flagged))
     return flagged
 
 
 def threshold_history_append(spark: SparkSession, folder: str, cfg: CycleConfig = DEFAULT) -> DataFrame:
     """Append this cycle's defaults for every site to the threshold history table.
 
-    The history table lives in the result store; on the first run it is
-    created from the folder's history. Rows are kept once each, so a rerun
-    adds nothing, and the new version is written beside the one being read.
+    The history table lasts from run to run; the first run creates it from
+    the folder's history. Rows are kept once each, so a rerun adds nothing.
     """
     t = TableFolder(spark, folder)
-    store = store_for(spark, folder)
+    path = lasting_table(spark, folder, "thresholds_history")
     source = t.table("thresholds_history", HISTORY_COLUMNS)
-    current = store.read("thresholds_history") if store.exists("thresholds_history") else source
+    current = read_lasting(spark, path) or source
     new = thresholds.history_rows(current.select("site"), t["threshold_limits"], cfg.current_version)
-    store.append_distinct("thresholds_history", new.select(*HISTORY_COLUMNS), initial=source)
-    return store.read("thresholds_history").select(*HISTORY_COLUMNS)
+    return append_distinct(new.select(*HISTORY_COLUMNS), path, initial=source).select(*HISTORY_COLUMNS)
 
 
 # --- report tables ------------------------------------------------------------

@@ -47,8 +47,14 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for written result tables: ``qualnet.output.dir`` or the warehouse."""
+    """Folder for written result tables: ``qualnet.output.dir`` or the warehouse.
+
+    On a cluster one of them must be set: Spark's own default is a folder of the driver's machine.
+    """
     root = spark.conf.get("qualnet.output.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local") \
+            and warehouse_dir(spark).removeprefix("file:") == os.path.abspath("spark-warehouse"):
+        raise ValueError("qualnet.output.dir must name a folder that all executors share")
     return (root or warehouse_dir(spark) + "/qualnet").rstrip("/")
 
 

@@ -1,6 +1,6 @@
 """Table scans, typed spec CSVs and result-table sinks."""
 
 from qualnet.sources.tables import TableFolder, read_spec_csv
-from qualnet.sources.store import TableStore
+from qualnet.sources.store import RunFolder
 
-__all__ = ["TableFolder", "TableStore", "read_spec_csv"]
+__all__ = ["RunFolder", "TableFolder", "read_spec_csv"]

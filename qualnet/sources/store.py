@@ -1,166 +1,106 @@
-"""Result-table sinks: replace, distinct append, CSV export, write many.
-
-A table is a folder; each write commits a new version sub-folder
-``v<timestamp>-<id>`` and readers take the newest committed one. The store
-marks a version committed (``_COMMITTED``) only after Spark's write job has
-finished and, where empty results are skipped, after the written rows were
-found non-empty -- so the written frame is computed once, and readers never
-see a partial or skipped version. A write therefore never overwrites data
-that a reader -- including the job itself, when it appends to a table it
-has just read -- may still be scanning, and nothing that the library did
-not write in the same run is ever removed (a skipped empty version is
-removed by the write that made it). Older versions stay in place for
-readers still on them and for auditing; retiring them is the operator's
-choice.
-
-Several tables are written concurrently: each write is its own Spark job,
-submitted from its own thread, so small result tables share the cluster
-instead of queueing behind each other.
+"""Result tables: those of one run, in a folder of its own, and those that grow from run to run.
+
+All are plain Parquet or CSV folders that Spark commits. No run overwrites or
+removes what another one wrote, so a reader is never disturbed; retiring old
+run folders is the operator's choice.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qualnet.session import ensure_checkpoint_dir
 
-COMMIT_MARKER = "_COMMITTED"
 DEFAULT_WRITE_PARALLELISM = 8
 
 
-def append_missing(rows: DataFrame, stored: DataFrame, path: str) -> None:
-    """Write the distinct ``rows`` that ``stored``, the table at ``path``, lacks into new files there.
-
-    The new rows are found, and kept in the checkpoint folder, before any is written.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    given = stored.limit(0).unionByName(rows, allowMissingColumns=True).distinct().alias("given")
-    same = [F.col(f"given.`{c}`").eqNullSafe(F.col(f"stored.`{c}`")) for c in stored.columns]
-    missing = given.join(stored.alias("stored"), same, "left_anti").checkpoint()
-    if not missing.isEmpty():
-        missing.write.mode("append").parquet(path)
-
-
-class TableStore:
-    """Versioned Parquet tables under one root folder (local, HDFS or object store)."""
+class RunFolder:
+    """The tables of one run (local, HDFS or object store), each written once."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def table_path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[str]:
-        base = self._Path(self.table_path(name))
-        if not self._fs.exists(base):
-            return []
-        out = []
-        for st in self._fs.listStatus(base):
-            p = st.getPath()
-            if st.isDirectory() and p.getName().startswith("v") and \
-                    self._fs.exists(self._Path(p, COMMIT_MARKER)):
-                out.append(p.getName())
-        return sorted(out)
-
-    def latest_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return f"{self.table_path(name)}/{versions[-1]}" if versions else None
-
-    def exists(self, name: str) -> bool:
-        return self.latest_path(name) is not None
-
     def read(self, name: str) -> DataFrame:
-        path = self.latest_path(name)
-        if path is None:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.path(name))
 
-    def _new_version(self, name: str) -> str:
-        stamp = f"{time.time_ns():020d}"
-        return f"{self.table_path(name)}/v{stamp}-{uuid.uuid4().hex[:12]}"
+    def write(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Write ``df``, parted by ``by``, and return it read back; a table that is there already is an error.
 
-    def _commit(self, path: str) -> str:
-        self._fs.create(self._Path(path, COMMIT_MARKER), False).close()
-        return path
+        It is read with its known schema, since a parted table without rows has no file that could tell it.
+        """
+        df.write.mode("errorifexists").partitionBy(*by).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
-    def replace(self, name: str, df: DataFrame, skip_empty: bool = False, by: Sequence[str] = ()) -> str | None:
-        """Commit ``df`` as the new content of ``name``, parted by ``by``; returns the version path.
+    def write_many(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+                   parallelism: int | None = None) -> dict[str, DataFrame]:
+        """Write several tables at once and return them read back.
 
-        With ``skip_empty`` an empty result commits nothing (None is
-        returned) and the table keeps its previous version. Emptiness is
-        read from the written files, so ``df`` is computed only once.
+        A table may be given as a frame or as a function building it; a
+        builder runs in the writing thread, so planning one table overlaps
+        with running the others. Up to ``parallelism`` writes run at once
+        (default: the session's ``qualnet.write.parallelism``, else 8), so small
+        tables share the cluster instead of queueing behind each other.
         """
-        path = self._new_version(name)
-        df.write.mode("errorifexists").partitionBy(*by).parquet(path)
-        if skip_empty and self.spark.read.parquet(path).isEmpty():
-            self._fs.delete(self._Path(path), True)
-            return None
-        return self._commit(path)
+        if parallelism is None:
+            parallelism = int(self.spark.conf.get("qualnet.write.parallelism", str(DEFAULT_WRITE_PARALLELISM)))
 
-    def append_distinct(self, name: str, df: DataFrame, initial: DataFrame | None = None) -> str:
-        """Add the rows of ``df`` that the table (or ``initial``, which it starts with if absent) lacks.
+        def write(name: str) -> DataFrame:
+            df = tables[name]
+            return self.write(name, df() if callable(df) else df)
 
-        Columns are matched by name, NULL equals NULL. Only new rows are written, beside
-        the files that are there: appending the same rows twice writes nothing.
-        """
-        path = self.latest_path(name)
-        if path is None:
-            merged = df if initial is None else initial.unionByName(df, allowMissingColumns=True)
-            return self.replace(name, merged.distinct())
-        stored = self.spark.read.parquet(path)
-        if set(df.columns) - set(stored.columns):
-            return self.replace(name, stored.unionByName(df, allowMissingColumns=True).distinct())
-        append_missing(df, stored, path)
-        return path
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return dict(zip(tables, pool.map(write, tables)))
 
     def write_csv(self, name: str, df: DataFrame, by: Sequence[str] = ()) -> str:
         """CSV export with a header, one sub-folder per value of ``by``; NULL is written as an empty field."""
-        path = self._new_version(name)
         (df.write.mode("errorifexists").partitionBy(*by).option("header", True)
-         .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
-        return self._commit(path)
+         .option("nullValue", "").option("emptyValue", "\"\"").csv(self.path(name)))
+        return self.path(name)
 
-    def read_csv(self, name: str, schema=None) -> DataFrame:
-        path = self.latest_path(name)
-        if path is None:
-            raise FileNotFoundError(name)
+    def read_csv(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.option("header", True)
-        reader = reader.schema(schema) if schema is not None else reader
-        return reader.csv(path)
+        return (reader.schema(schema) if schema is not None else reader).csv(self.path(name))
 
-    def write_many(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], append: bool,
-                   parallelism: int | None = None, skip_empty: bool = True) -> dict[str, str | None]:
-        """Write several tables: distinct append, or replace (skipping empty ones unless told not to).
 
-        A table may be given as a frame or as a function building it; a
-        builder runs in the writing thread, so planning one table overlaps
-        with running the others. Up to ``parallelism`` writes run at once
-        (default: the session's ``qualnet.write.parallelism``, else 8).
-        """
-        names = list(tables)
-        if parallelism is None:
-            parallelism = int(self.spark.conf.get("qualnet.write.parallelism",
-                                                  str(DEFAULT_WRITE_PARALLELISM)))
+def read_lasting(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` with all columns it ever had, or None before its first rows."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
-        def write(name: str) -> str | None:
-            df = tables[name]
-            df = df() if callable(df) else df
-            if append:
-                return self.append_distinct(name, df)
-            return self.replace(name, df, skip_empty=skip_empty)
-
-        if not names:
-            return {}
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
-            paths = list(pool.map(write, names))
-        return dict(zip(names, paths))
+
+def append_distinct(rows: DataFrame, path: str, initial: DataFrame | None = None) -> DataFrame:
+    """Add the rows that the table at ``path`` lacks, and return the table.
+
+    A table that is not there yet starts with ``initial``. Columns are matched by
+    name, NULL equals NULL, and earlier rows have NULL in new columns. Only new
+    rows are written, into new files: appending the same rows twice writes nothing.
+    They are found, and kept in the checkpoint folder, before any is written.
+    """
+    spark = rows.sparkSession
+    stored = read_lasting(spark, path)
+    if stored is None:
+        new = (rows if initial is None else initial.unionByName(rows, allowMissingColumns=True)).distinct()
+        new.write.mode("append").parquet(path)
+        return spark.read.schema(new.schema).parquet(path)
+    ensure_checkpoint_dir(spark)
+    given = stored.limit(0).unionByName(rows, allowMissingColumns=True).distinct()
+    stored = spark.read.schema(given.schema).parquet(path)
+    same = [F.col(f"given.`{c}`").eqNullSafe(F.col(f"stored.`{c}`")) for c in given.columns]
+    missing = given.alias("given").join(stored.alias("stored"), same, "left_anti").checkpoint()
+    if not missing.isEmpty():
+        missing.write.mode("append").parquet(path)
+    return spark.read.schema(given.schema).parquet(path)

@@ -32,13 +32,6 @@ class TableFolder:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.getFileStatus(p).getModificationTime()
 
-    def state(self, name: str) -> tuple[int, int, int]:
-        """Time, bytes and number of files of a table: another state means that it was written again."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        summary = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p)
-        return self._stamp(self.path(name)), summary.getLength(), summary.getFileCount()
-
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         path = self.path(name)
         key = (path, self._stamp(path))

@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from qualnet.operators.facts_over_time import seasonal_heuristic
 from qualnet.session import DEFAULT_CONF
-from qualnet.sources.store import TableStore
 
 STATE_STORE = "spark.sql.streaming.stateStore."
 
@@ -79,8 +78,17 @@ def site_month_heuristic(counts: DataFrame) -> DataFrame:
     return seasonal_heuristic(counts, ["site"]).select("site", "month_end", "row_cts", "check")
 
 
-def start_heuristic(spark: SparkSession, source_dir: str, checkpoint_dir: str, store: TableStore,
-                    table: str = "fot_heuristic_stream", **options) -> StreamingQuery:
+def newest_result(spark: SparkSession, target: str) -> DataFrame:
+    """What the last batch wrote to ``target``: one row per site and month.
+
+    A batch that was interrupted and written again has its rows twice; they count once.
+    """
+    written = spark.read.parquet(target)
+    last = written.agg(F.max("batch")).first()[0]
+    return written.filter(F.col("batch") == F.lit(last)).drop("batch").dropDuplicates(["site", "month_end"])
+
+
+def start_heuristic(spark: SparkSession, source_dir: str, checkpoint_dir: str, target: str, **options) -> StreamingQuery:
     """Keep the seasonal heuristic of each site's months up to date while facts arrive.
 
     The stream remembers each month's count. After a batch, all months are compared anew from these
@@ -88,19 +96,19 @@ def start_heuristic(spark: SparkSession, source_dir: str, checkpoint_dir: str, s
     this one as a neighbour, also where a new month shifts the neighbours. ``options`` are those of
     :func:`start_monthly_counts`.
     """
-    return start_monthly_counts(spark, source_dir, checkpoint_dir, store, table, persons=False, shape=site_month_heuristic, **options)
+    return start_monthly_counts(spark, source_dir, checkpoint_dir, target, persons=False, shape=site_month_heuristic, **options)
 
 
-def start_monthly_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, store: TableStore,
-                         table: str = "fot_counts_stream", max_files_per_trigger: int | None = 1,
+def start_monthly_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, target: str,
+                         max_files_per_trigger: int | None = 1,
                          fmt: str = "parquet", available_now: bool = True, persons: bool = True,
                          shape: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> StreamingQuery:
     """Start the streaming count over files arriving in ``source_dir``.
 
-    Every batch commits the full aggregate (complete mode), as ``shape`` turns it into a result, as a new version
-    of ``table`` in ``store`` through ``foreachBatch``; readers see the
-    newest committed batch. The query's progress and state are in
-    ``checkpoint_dir``, which must be a shared, durable folder on a cluster.
+    Every batch adds the full aggregate (complete mode), as ``shape`` turns it into a result, to the Parquet
+    folder ``target`` with the batch's number; :func:`newest_result` reads the last one. The query's progress
+    and state are in ``checkpoint_dir``, which must be a shared, durable folder on a cluster. Each
+    ``checkpoint_dir`` has a ``target`` of its own.
     The state grows with the facts, so the session's streams keep it on disk.
     """
     for key in DEFAULT_CONF:
@@ -112,7 +120,7 @@ def start_monthly_counts(spark: SparkSession, source_dir: str, checkpoint_dir: s
     counts = monthly_counts_stream(reader.load(source_dir), persons)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.replace(table, shape(batch))
+        shape(batch).withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(target)
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(sink))

@@ -10,8 +10,7 @@ from qualnet.functions.tdist import t_quantile, t_quantile_col
 from qualnet.operators import anomaly, concepts, masking, missing_visit, reports, unmapped
 from qualnet.operators.facts import fact_profile
 from qualnet.plans import checks, jobs
-from qualnet.config import DEFAULT
-from qualnet.plans.output import store_for
+from qualnet.plans.output import new_run
 from qualnet.sources.tables import TableFolder
 
 
@@ -106,8 +105,9 @@ def same_rows(a, b, places=9):
 def test_violation_csv_round_trip(spark, data_root):
     folder = f"{data_root}/odd"
     written = jobs.default_violations(spark, folder)
-    jobs.violation_csv_export(spark, folder)
-    back = store_for(spark, folder).read_csv("violations_csv", schema=written.schema)
+    out = new_run(spark, folder, "review")
+    jobs.violation_csv_export(spark, folder, out=out)
+    back = out.read_csv("violations_csv", schema=written.schema)
     assert same_rows(written, back)
     text = jobs.violation_csv_export(spark, folder)
     assert text.count() == written.count()
@@ -119,18 +119,18 @@ def test_postprocess_job_writes_what_it_builds(spark, data_root):
     conceptset = spark.createDataFrame([("bmc_race", "RACE_0", 1), ("bmc_spec", "SPEC_000", 0)],
                                        "check_name string, concept string, include int")
     categories = spark.createDataFrame([("ecp_height", "vitals")], "check_name string, check_cat string")
+    out = new_run(spark, folder, "postprocessed")
     summary = {r.table_name: r.rows for r in
-               jobs.check_postprocess_job(spark, folder, conceptset, categories).collect()}
-    store = jobs.run_store(spark, folder, conceptset, categories, DEFAULT)
+               jobs.check_postprocess_job(spark, folder, conceptset, categories, out=out).collect()}
     built = jobs.postprocessed_tables(spark, folder, conceptset, categories)
     for name, df in built.items():
-        stored = store.read(name)
+        stored = out.read(name)
         assert stored.count() == summary[name] == df.count(), name
         assert same_rows(df, stored), name
-    from_store = checks.thresholds_from_flags(store.read("bmc_anom_pp"), store.read("ecp_output_pp"))
+    from_run = checks.thresholds_from_flags(out.read("bmc_anom_pp"), out.read("ecp_output_pp"))
     fresh = checks.anomaly_thresholds(spark, folder, conceptset, categories)
     assert fresh.count() > 0
-    assert same_rows(fresh, from_store)
+    assert same_rows(fresh, from_run)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from qualnet.operators import masking, thresholds
 from qualnet.plans import checks, cycles, jobs, studies
 from qualnet.plans import thresholds as threshold_jobs
-from qualnet.plans.output import store_for
+from qualnet.plans.output import lasting_table, new_run
 from qualnet.config import CycleConfig
 from qualnet.session import ensure_checkpoint_dir
 from qualnet.sources.tables import TableFolder
-from qualnet.streaming import start_heuristic
+from qualnet.streaming import newest_result, start_heuristic
 
 
 def same_order(rows):
@@ -45,7 +45,7 @@ def test_replay_uses_thresholds_of_the_time(spark, data_root, folder):
                     want.append((current, v.site, v.check_name, v.check_name_app, v.prop_total_change, x.threshold_operator, threshold, last,
                                  flag, violates(v.prop_total_change, threshold, x.threshold_operator)))
     assert same_order(tuple(r) for r in cycles.threshold_replay_job(spark, folder).collect()) == same_order(want)
-    path = Path(store_for(spark, folder).latest_path("threshold_replay").removeprefix("file:"))
+    path = Path(lasting_table(spark, folder, "threshold_replay").removeprefix("file:"))
     files = {f: f.stat().st_mtime_ns for f in path.glob("part-*")}
     cycles.threshold_replay_job(spark, folder)
     assert {f: f.stat().st_mtime_ns for f in path.glob("part-*")} == files
@@ -80,7 +80,8 @@ def test_masks_outlast_new_sites(spark):
 
 def test_plausibility_and_concordance_reach_every_table(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    rows = cycles.plausibility_concordance_job(spark, folder).collect()
+    out = new_run(spark, folder, "plausibility")
+    rows = cycles.plausibility_concordance_job(spark, folder, out=out).collect()
     flags = {(r.site, r.check_name): r for r in threshold_jobs.dp_outlier_flags(spark, folder).collect() if r.analysis_eligible == "yes"}
     shares = {r.site: r.prop for r in studies.dcon_cycle_job(spark, folder).collect() if r.cohort == "cohort_2_in_1" and r.site != "total"}
     assert {(r.site, r.check_name): r.value_output for r in rows if r.check_app == "rows"} == {k: r.prop_implausible for k, r in flags.items()}
@@ -89,15 +90,15 @@ def test_plausibility_and_concordance_reach_every_table(spark, data_root):
         assert r.violation == violates(r.value_output, r.threshold, r.threshold_operator)
         if r.rc_finalflag != 3:
             assert r.threshold == (0.75 if r.check_app == "concordance" else flags[r.site, r.check_name].upper_tail)
-    store = store_for(spark, folder, "plausibility-v59")
-    assert store.read("violations").count() == sum(r.violation and r.rc_finalflag != 2 for r in rows)
+    assert out.read("violations").count() == sum(r.violation and r.rc_finalflag != 2 for r in rows)
     for name in ("dp_output", "dcon_output"):
-        masked = {r.site for r in store.read(f"{name}_pp_masked").select("site").distinct().collect()}
+        masked = {r.site for r in out.read(f"{name}_pp_masked").select("site").distinct().collect()}
         assert masked and not masked & shares.keys()
-        assert store.read(f"{name}_ln").count() > 0
-    history = store.read("threshold_history").count()
+        assert out.read(f"{name}_ln").count() > 0
+    path = lasting_table(spark, folder, "plausibility_threshold_history")
+    history = spark.read.parquet(path).count()
     cycles.plausibility_concordance_job(spark, folder)
-    assert store.read("threshold_history").count() == history
+    assert spark.read.parquet(path).count() == history
 
 
 def test_feedback_places_sites_among_all(spark, data_root):
@@ -141,12 +142,11 @@ def test_a_changed_input_changes_the_violations(spark, data_root):
 def test_streamed_heuristic_takes_late_facts(spark, data_root):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     facts = TableFolder(spark, f"{data_root}/sf0.001")["condition_facts"]
-    store = store_for(spark, base)
     late = F.pmod("condition_occurrence_id", F.lit(3)) == 0
     for part in (facts.filter(~late), facts.filter(late).union(facts.limit(50))):
         part.write.parquet(f"{base}/source/{part.count()}")
         # Each part is read by a query of its own, which goes on where the last one stopped.
-        start_heuristic(spark, f"{base}/source/*", f"{ensure_checkpoint_dir(spark)}/{Path(base).name}", store).awaitTermination()
+        start_heuristic(spark, f"{base}/source/*", f"{ensure_checkpoint_dir(spark)}/{Path(base).name}", f"{base}/result").awaitTermination()
     counts = {}
     for r in facts.select("condition_occurrence_id", "site", F.last_day("condition_start_date").alias("m")).distinct().collect():
         counts.setdefault(r.site, {}).setdefault(r.m, set()).add(r[0])
@@ -156,5 +156,5 @@ def test_streamed_heuristic_takes_late_facts(spark, data_root):
         for i in range(12, len(series) - 1):
             expected = 0.25 * series[i - 1][1] + 0.25 * series[i + 1][1] + 0.5 * series[i - 12][1]
             want[site, series[i][0]] = series[i][1], pytest.approx(series[i][1] / expected - 1)
-    got = store.read("fot_heuristic_stream").collect()
+    got = newest_result(spark, f"{base}/result").collect()
     assert len(got) == len(want) and {(r.site, r.month_end): (r.row_cts, r.check) for r in got} == want

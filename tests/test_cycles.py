@@ -9,7 +9,7 @@ from qualnet.config import DEFAULT
 from qualnet.operators import masking, thresholds
 from qualnet.plans import jobs
 from qualnet.plans import thresholds as threshold_jobs
-from qualnet.plans.output import store_for
+from qualnet.plans.output import new_run
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +30,10 @@ def test_jobs_give_the_same_in_any_order(spark, data_root, lists):
     history = rows(threshold_jobs.threshold_history_append(spark, folder))
     earlier = replace(DEFAULT, previous_version="v57", current_version="v58")
     jobs.check_postprocess_job(spark, folder, *lists, earlier)
-    jobs.check_postprocess_job(spark, folder, *lists)
-    published = jobs.site_masking_job(spark, folder, *lists).collect()
-    assert rows(jobs.threshold_violation_job(spark, folder, *lists)) == violations
+    source, out = new_run(spark, folder, "source"), new_run(spark, folder, "out")
+    jobs.check_postprocess_job(spark, folder, *lists, out=source)
+    published = jobs.site_masking_job(spark, folder, *lists, source=source, out=out).collect()
+    assert rows(jobs.threshold_violation_job(spark, folder, *lists, source=source)) == violations
     assert rows(threshold_jobs.threshold_history_append(spark, folder)) == history
 
     names = {r.site for r in spark.read.parquet(f"{folder}/dc_output.parquet").select("site").distinct().collect()}
@@ -40,8 +41,7 @@ def test_jobs_give_the_same_in_any_order(spark, data_root, lists):
     assert all(r.site for r in published)
     numbers = {r.site: r.sitenum for r in published if r.sitenum}
     assert len(set(numbers.values())) == len(numbers) >= len(names)
-    store = store_for(spark, folder, f"published-{DEFAULT.current_version}")
-    assert "site_anon" not in store.read("uc_output_pp").columns
+    assert "site_anon" not in out.read("uc_output_pp").columns
 
 
 def test_unmasked_sites_never_keep_their_name(spark):

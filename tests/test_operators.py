@@ -1,10 +1,12 @@
 """Edge cases of the operators on small hand-built rows."""
 
 import datetime as dt
+import os
 import random
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from qualnet.functions.nulls import na_sum, ratio, round_half
@@ -12,8 +14,9 @@ from qualnet.functions.sequence import dense_sequence
 from qualnet.functions.tdist import t_quantile, t_quantile_col
 from qualnet.functions.text import remove_first
 from qualnet.operators import anomaly, cohort, concordance, cycle_change, masking, thresholds
-from qualnet.sources.store import TableStore
-from qualnet.streaming import monthly_counts_stream, start_monthly_counts
+from qualnet.plans.jobs import written_summary
+from qualnet.sources.store import RunFolder, append_distinct, read_lasting
+from qualnet.streaming import monthly_counts_stream, newest_result, start_monthly_counts
 
 D = dt.date
 
@@ -190,49 +193,49 @@ def test_complete_sites_zero_fills(spark):
     assert out == {("a", "g1"): 0.5, ("a", "g2"): 0.0, ("b", "g1"): 0.0, ("b", "g2"): 0.2}
 
 
-def test_store_versions_and_distinct_append(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
-    a = spark.createDataFrame([(1, None), (2, "x")], "k int, v string")
-    store.append_distinct("t", a)
-    store.append_distinct("t", a)
-    assert sorted(store.read("t").collect()) == sorted(a.collect())
-    first = store.latest_path("t")
-    store.replace("t", a.limit(1))
-    assert store.read("t").count() == 1
-    assert spark.read.parquet(first).count() == 2        # the older version is still readable
-
-
-def test_store_write_many_skips_empty_and_keeps_previous(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
-    store.replace("kept", a)
-    before = store.latest_path("kept")
-    tables = {f"t{i}": a.filter(a.k <= i) for i in range(4)}
-    tables["kept"] = a.filter("k > 5")
-    written = store.write_many(tables, append=False, parallelism=4)
-    assert written["t0"] is None and not store.exists("t0")
-    assert written["kept"] is None and store.latest_path("kept") == before
-    assert {i: store.read(f"t{i}").count() for i in (1, 2, 3)} == {1: 1, 2: 2, 3: 2}
+def test_appending_writes_only_new_rows(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    a = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
+    assert sorted(append_distinct(a, path).collect(), key=repr) == [(1, None), (2, "x")]
+    files = set(os.listdir(path))
+    assert append_distinct(a, path).count() == 2
+    assert set(os.listdir(path)) == files
+    wider = spark.createDataFrame([(5, 1), (None, 2)], "w int, k int")
+    want = [(1, None, None), (2, "x", None), (1, None, 5), (2, None, None)]
+    for _ in range(2):
+        assert sorted(append_distinct(wider, path).collect(), key=repr) == sorted(want, key=repr)
+    # Rows of the first kind are still known once there are more columns.
+    assert append_distinct(a, path).count() == 4
+    assert files < set(os.listdir(path))
+
+
+def test_a_lasting_table_starts_with_its_initial_rows(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")  # there, but without a table
+    assert read_lasting(spark, path) is None and read_lasting(spark, f"{path}/none") is None
+    a = spark.createDataFrame([(1,), (2,)], "k int")
+    assert append_distinct(a.limit(0), f"{path}/t", initial=a).count() == 2
+    assert append_distinct(a.limit(0), f"{path}/empty").count() == 0
+    assert append_distinct(a, f"{path}/empty", initial=a).count() == 2
+
+
+def test_a_run_writes_each_table_once(spark):
+    run = RunFolder(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/run")
+    a = spark.createDataFrame([(1, "x"), (2, None)], "k int, v string")
+    written = run.write_many({"one": a, "none": lambda: a.limit(0)}, parallelism=2)
+    assert {n: df.count() for n, df in written.items()} == {"one": 2, "none": 0}
+    with pytest.raises(AnalysisException):
+        run.write("one", a)
+    parted = run.write("parted", a, by=["k"])
+    assert parted.columns == ["k", "v"] and sorted(parted.collect()) == sorted(a.collect())
+    assert run.write("parted_empty", a.limit(0), by=["k"]).count() == 0
+    assert run.write_many({}) == {}
 
 
 def test_written_summary_of_nothing_is_empty(spark):
-    from qualnet.plans.jobs import written_summary
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store")
-    store.replace("t", spark.createDataFrame([(1,)], "k int"))   # an earlier run's version
-    written = store.write_many({"t": spark.createDataFrame([], "k int")}, append=False)
-    out = written_summary(spark, written)
+    out = written_summary(spark, {})
     assert out.columns == ["table_name", "rows"] and out.count() == 0
 
 
-def test_store_ignores_versions_without_commit_marker(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
-    store = TableStore(spark, root)
-    a = spark.createDataFrame([(1, "x")], "k int, v string")
-    committed = store.replace("t", a)
-    a.union(a).write.parquet(f"{root}/t/v99999999999999999999-unfinished")  # no marker: still being written
-    assert store.latest_path("t") == committed
-
-
 def test_stream_restart_neither_loses_nor_double_counts(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = ("condition_occurrence_id long, person_id long, site string, condition_concept_id long, "
@@ -247,11 +250,10 @@ def test_stream_restart_neither_loses_nor_double_counts(spark):
              (3, 11, "b", D(2020, 2, 1))]
     late = [(4, 12, "a", D(2020, 1, 20)), (2, 10, "a", D(2020, 1, 9)), (5, 10, "b", D(2020, 2, 2))]
     batch(first).write.parquet(f"{base}/src/load_1")
-    store = TableStore(spark, f"{base}/out")
-    start_monthly_counts(spark, f"{base}/src/*", f"{base}/ckpt", store, "counts").awaitTermination()
+    start_monthly_counts(spark, f"{base}/src/*", f"{base}/ckpt", f"{base}/out").awaitTermination()
     batch(late).write.parquet(f"{base}/src/load_2")
-    start_monthly_counts(spark, f"{base}/src/*", f"{base}/ckpt", store, "counts").awaitTermination()
-    got = sorted((r.site, r.month_end, r.row_cts, r.row_pts) for r in store.read("counts").collect())
+    start_monthly_counts(spark, f"{base}/src/*", f"{base}/ckpt", f"{base}/out").awaitTermination()
+    got = sorted((r.site, r.month_end, r.row_cts, r.row_pts) for r in newest_result(spark, f"{base}/out").collect())
     expected = sorted((r.site, r.month_end, r.row_cts, r.row_pts) for r in
                       monthly_counts_stream(batch(first + late)).collect())
     assert got == expected == [("a", D(2020, 1, 31), 3, 2), ("b", D(2020, 2, 29), 2, 2)]
