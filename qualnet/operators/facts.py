@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 ID = "condition_occurrence_id"
 
+#: Rows that one task groups at once, so that its memory does not grow with the table.
+TASK_ROWS = 500_000
+
 
 def distinct_facts(facts: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     """Distinct fact rows, projected to ``columns`` (plus the occurrence id).
@@ -18,7 +21,13 @@ def distinct_facts(facts: DataFrame, columns: Sequence[str | Column]) -> DataFra
     before the de-duplicating shuffle keeps wide text columns (source values
     can be very long) out of it.
     """
-    return facts.select(F.col(ID), *columns).distinct()
+    return facts.select(F.col(ID), *columns).repartition(grouping_tasks(facts), ID).distinct()
+
+
+def grouping_tasks(facts: DataFrame) -> int:
+    """Over how many tasks to deal the facts when they are grouped: in proportion to their number."""
+    rows = facts.count()
+    return max(1, -(-rows // TASK_ROWS), min(facts.sparkSession.sparkContext.defaultParallelism, rows // 10_000))
 
 
 def kept_type(excluded_type: str, type_col: str = "condition_type") -> Column:

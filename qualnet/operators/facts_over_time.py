@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualnet.functions.nulls import round_half
-from qualnet.operators.facts import distinct_facts
+from qualnet.operators.facts import distinct_facts, grouping_tasks
 
 HEUR_COLUMNS = ["domain", "site", "check_name", "check_desc", "month_end", "check"]
 
@@ -102,8 +102,9 @@ def monthly_counts_from_facts(facts: DataFrame, check_name: str = "fot_condition
     Exact repeated rows count once. Persons are counted first per (site,
     month, person) -- a shuffle spread over persons -- then per month.
     """
+    person_month = ["site", "month_end", "person_id"]
     rows = distinct_facts(facts, ["site", F.last_day(date_col).alias("month_end"), "person_id"])
-    per_person = rows.groupBy("site", "month_end", "person_id").agg(F.count(F.lit(1)).alias("n"))
+    per_person = rows.repartition(grouping_tasks(facts), *person_month).groupBy(*person_month).agg(F.count(F.lit(1)).alias("n"))
     out = per_person.groupBy("site", "month_end").agg(F.sum("n").alias("row_cts"),
                                                       F.count("person_id").alias("row_pts"))
     return out.select("site", F.lit(check_name).alias("check_name"), "month_end", "row_cts",

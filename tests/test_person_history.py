@@ -5,6 +5,8 @@ from collections import defaultdict
 
 import pytest
 
+from qualnet.operators import facts
+from qualnet.operators.facts_over_time import monthly_counts_from_facts
 from qualnet.operators.hierarchy import ancestor_closure
 from qualnet.operators.person_history import visit_history
 from qualnet.plans import persons
@@ -74,3 +76,19 @@ def test_active_persons_are_near_exact(spark, data_root, folder):
         for got, first in ((r.approx_persons_12m, now - 11), (r.approx_persons_to_date, 0)):
             exact = len(set().union(*(p for m, p in seen[r.site].items() if first <= m <= now)))
             assert abs(got - exact) <= (2 if exact < 20 else 0.1 * exact)
+
+
+def made_facts(spark, n):
+    """Facts of ``n`` persons, each with one condition on two days; every row is there twice."""
+    rows = spark.range(2 * n).selectExpr(
+        "id AS condition_occurrence_id", f"id % {n} AS person_id", "'a' AS site", "1L AS condition_concept_id",
+        f"date_add(date'2020-01-01', int(id DIV {n})) AS condition_start_date", "CAST(NULL AS date) AS condition_end_date")
+    return rows.unionAll(rows)
+
+
+def test_monthly_counts_group_a_bounded_number_of_facts_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(facts, "TASK_ROWS", 100)
+    table = made_facts(spark, 1000)
+    assert facts.distinct_facts(table, ["person_id"]).rdd.getNumPartitions() == 40
+    row = monthly_counts_from_facts(table).first()
+    assert (row.row_cts, row.row_pts, row.total_pt) == (2000, 1000, 1000)
