@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualnet.functions.nulls import ratio_or_zero
-from qualnet.operators.facts import distinct_facts
+from qualnet.operators.facts import distinct_facts, grouping_tasks
 
 #: Days of a time bucket in the join of visits with earlier facts.
 BUCKET_DAYS = 92
@@ -120,9 +120,11 @@ def condition_eras(facts: DataFrame, gap_days: int = 30) -> DataFrame:
     """
     key = ["person_id", "condition_concept_id"]
     start, end = F.col("condition_start_date"), F.col("condition_end_date")
-    spans = (distinct_facts(facts.filter("condition_concept_id != 0"), [*key, start, F.greatest(start, end).alias("end")])
+    tasks = grouping_tasks(facts)
+    spans = (distinct_facts(facts.filter("condition_concept_id != 0"), [*key, start.alias("start"), F.greatest(start, end).alias("end")])
              # Facts that start on one day are one span: there are at most as many as days.
-             .groupBy(*key, start.alias("start")).agg(F.max("end").alias("end"), F.count("*").alias("n")))
+             .repartition(tasks, *key, "start").groupBy(*key, "start").agg(F.max("end").alias("end"), F.count("*").alias("n"))
+             .repartition(tasks, *key))
     in_order = Window.partitionBy(*key).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.coalesce(F.datediff("start", reached) > gap_days, F.lit(True)).cast("int")

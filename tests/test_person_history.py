@@ -8,7 +8,7 @@ import pytest
 from qualnet.operators import facts
 from qualnet.operators.facts_over_time import monthly_counts_from_facts
 from qualnet.operators.hierarchy import ancestor_closure
-from qualnet.operators.person_history import visit_history
+from qualnet.operators.person_history import condition_eras, visit_history
 from qualnet.plans import persons
 from qualnet.sources.tables import TableFolder
 
@@ -92,3 +92,10 @@ def test_monthly_counts_group_a_bounded_number_of_facts_in_a_task(spark, monkeyp
     assert facts.distinct_facts(table, ["person_id"]).rdd.getNumPartitions() == 40
     row = monthly_counts_from_facts(table).first()
     assert (row.row_cts, row.row_pts, row.total_pt) == (2000, 1000, 1000)
+
+
+def test_eras_follow_a_bounded_number_of_facts_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(facts, "TASK_ROWS", 100)
+    eras = condition_eras(made_facts(spark, 1000))
+    assert eras.rdd.getNumPartitions() == 40
+    assert eras.count() == 1000 and eras.filter("condition_occurrence_count = 2").count() == 1000
