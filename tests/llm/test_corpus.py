@@ -356,3 +356,20 @@ def test_deeply_nested_page_takes_linear_time():
     for html in ("<div>" * 200_000, "<p><li>" + "<div>" * 200_000, "</b><div>x" * 100_000):
         assert pages.main_text(html, frozenset({1})).count("x") == html.count("x")
     assert time.monotonic() - started < 30
+
+
+def test_top_k_sends_vectors_once_for_each_part_of_the_queries(spark, monkeypatch):
+    for name, rows in (("TILE_ROWS", 16), ("QUERY_ROWS", 4), ("PART_ROWS", 64)):
+        monkeypatch.setattr(topk, name, rows)
+    pick = random.Random(4)
+    rows = [(i % 390, [pick.randint(-300, 300) for _ in range(3 + i % 2)]) for i in range(400)]
+    got = topk.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 4 == 1, 3)
+    found = {}
+    for r in got.orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    asked = {}
+    for i, v in rows:
+        if i % 4 == 1:
+            asked[i] = min(asked.get(i, v), v)
+    assert found == {q: sorted((-sum(a * b for a, b in zip(v, w)), i) for i, w in rows if i != q and len(w) == len(v))[:3]
+                     for q, v in asked.items()}
