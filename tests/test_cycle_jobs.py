@@ -120,7 +120,7 @@ def test_feedback_places_sites_among_all(spark, data_root):
 def test_a_changed_input_changes_the_violations(spark, data_root):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for path in Path(f"{data_root}/sf0.001").glob("*.parquet"):
-        shutil.copy(path, folder)
+        shutil.copyfile(path, f"{folder}/{path.name}")
     # Made-up concept list and categories for the test.
     lists = (spark.createDataFrame([("bmc_race", "RACE_0", 1)], "check_name string, concept string, include int"),
              spark.createDataFrame([("ecp_height", "vitals")], "check_name string, check_cat string"))
@@ -133,7 +133,7 @@ def test_a_changed_input_changes_the_violations(spark, data_root):
     again = jobs.threshold_violation_job(spark, folder, *lists)
     fresh = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for path in Path(folder).glob("*.parquet"):
-        shutil.copy(path, fresh)
+        shutil.copyfile(path, f"{fresh}/{path.name}")
     columns = ["site", "check_name_app", "threshold_operator"]
     want = same_order(jobs.threshold_violation_job(spark, fresh, *lists).select(columns).collect())
     assert same_order(again.select(columns).collect()) == want != same_order(first.select(columns).collect())
