@@ -95,6 +95,18 @@ def test_short_quotes_do_not_hide_a_passage(spark):
     assert sorted((r.doc_id, r.source_id, r.first_word, r.n_words) for r in found) == [(k + 2, k + 1, 0, 51) for k in range(0, 200, 5)]
 
 
+def test_short_quotes_do_not_hide_an_edited_passage(spark):
+    """As above, but one of the longer texts has other words here and there, and so no 50 words as they were."""
+    texts = []
+    for k in range(0, 300, 3):
+        passage = [f"w{k}x{i}" for i in range(70)]
+        edited = ["other" if i in (24, 47) else word for i, word in enumerate(passage)]
+        texts += [(k, " ".join(passage[12:57])), (k + 1, " ".join(prose(k + 1000, 60) + passage)),
+                  (k + 2, " ".join(edited + prose(k + 2000, 90)))]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id, r.first_word, r.n_words) for r in found} == {(k + 2, k + 1, 0, 70) for k in range(0, 300, 3)}
+
+
 def test_contamination_by_hand(spark, docs):
     tests = [(1, " ".join(prose(2, 70)[5:20])), (2, "two"), (3, None), (4, "..."), (10, "TWO!")]
     got = {r.doc_id: r for r in decontamination.contamination(
