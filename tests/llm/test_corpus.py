@@ -84,6 +84,29 @@ def test_passages_are_found_wherever_they_stand_in_the_source():
     assert runs(["x"] * 9000, ["x"] * 8000) == [(0, 9000)]
 
 
+def test_pairs_compared_together_share_what_they_share_alone(monkeypatch):
+    """Also where some pairs have so many matches that they are looked at by themselves."""
+    one, two, pad = prose(40, 50), prose(41, 70), [f"p{i}" for i in range(400)]
+    pairs = [(pad[:20] + one + two, one + pad[100:400] + two), (one, one), (pad, []), ([], pad), (["x"] * 300, ["x"] * 200),
+             (two + pad[:90], pad[5:80] + two), (two, pad), (one + pad[:60], pad[:60] + one)]
+    monkeypatch.setattr(passages, "MAX_MATCHES", 1 << 14)
+    own, theirs = (shingle_hashes(find_words(pa.array([" ".join(x) for x in texts])), 5) for texts in zip(*pairs))
+    alone = [(k, *run) for k in range(len(pairs)) for run in passages._shared_runs(
+        own[0][own[1][k]:own[1][k + 1]], theirs[0][theirs[1][k]:theirs[1][k + 1]])]
+    assert len(alone) == 8 and list(zip(*(x.tolist() for x in passages._all_shared_runs(*own, *theirs)))) == alone
+
+
+def test_passage_search_leaves_no_shuffle_files(spark, docs):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = shuffles()
+    passages.repeated_passages(docs)
+    assert not shuffles() - before
+
+
 def test_short_quotes_do_not_hide_a_passage(spark):
     """Shorter texts that quote 45 of 51 shared words leave the whole passage to be found in the longer ones."""
     texts = []
