@@ -5,6 +5,8 @@ import itertools
 import random
 import re
 import time
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,27 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_components_of_random_links(spark):
+    pick = random.Random(9)
+    links = [(pick.randrange(400), pick.randrange(400)) for _ in range(230)]
+    component = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in component:
+        for a, b in links:
+            if a != b:
+                component[a] = component[b] = min(component[a], component[b])
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(7), "a", "b")
+    assert sorted(found.collect()) == sorted(component.items())
+
+
+def test_components_that_are_stars_need_no_round(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    links = spark.range(1, 300).selectExpr("id a", "id % 10 * 1000 + 1000 b")
+    found = connected_components(links.selectExpr("a + 100000 a", "b"), "a", "b")
+    assert found.groupBy("component").count().count() == 10
+    assert len(set(folder.glob("rdd-*")) - before) == 1
+
+
 def test_near_duplicates_match_brute_force(docs):
     rows = docs.select("doc_id", "text").collect()
     sets = {r.doc_id: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if (w := words(r.text)) else set() for r in rows}
@@ -408,3 +431,18 @@ def test_top_k_sends_vectors_once_for_each_part_of_the_queries(spark, monkeypatc
             asked[i] = min(asked.get(i, v), v)
     assert found == {q: sorted((-sum(a * b for a, b in zip(v, w)), i) for i, w in rows if i != q and len(w) == len(v))[:3]
                      for q, v in asked.items()}
+
+
+def test_comparing_many_repetitive_texts_takes_little_memory(monkeypatch):
+    pick = np.random.default_rng(4)
+    # Made-up texts of one phrase said ten times, each compared with itself.
+    texts = [np.tile(pick.integers(1, 1 << 63, 20, dtype=np.uint64), 10) for _ in range(1000)]
+    hashes, first = np.concatenate(texts), np.arange(1001) * 200
+    tracemalloc.start()
+    found = passages._all_shared_runs(hashes, first, hashes, first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    monkeypatch.setattr(passages, "HELD_MATCHES", passages.MAX_MATCHES)
+    together = passages._all_shared_runs(hashes, first, hashes, first)
+    assert len(found[0]) >= 1000 and all(map(np.array_equal, found, together))
